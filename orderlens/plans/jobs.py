@@ -6,13 +6,17 @@ checkpoint folder and return the table as read back; the others return the lazy
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.config import new_run_dir
+from orderlens.operators import baskets, facts, models, reports, responses, sketches
 from orderlens.operators import customers as C
-from orderlens.operators import facts, reports
+from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
+from orderlens.sources import csvfiles, http, sinks
 from orderlens.plans.layers import Layers
 from orderlens.plans.refresh import NoWeatherReadings, run_refresh, write_counted
 from orderlens.sources.store import open_store
@@ -243,3 +247,248 @@ def silver_drop_audit(spark: SparkSession, folder: str) -> DataFrame:
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers.open(spark, folder)
     return facts.customers_without_orders(layers.raw.order_lines, layers.customers)
+
+
+# --- order-line quality -----------------------------------------------------------------------
+
+def order_date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Unparseable order dates with their problem; the affected lines go to a quarantine table."""
+    lines = Layers.open(spark, folder).raw.order_lines
+    store = _store(spark, "order-date-audit")
+    write_counted(store, Q.bad_date_lines(lines), "quarantine_order_dates")
+    return Q.order_date_parse_audit(lines)
+
+
+def order_line_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-by-rule counts; the failing lines with their rules go to a quarantine table."""
+    lines = Layers.open(spark, folder).raw.order_lines
+    store = _store(spark, "order-line-validation")
+    write_counted(store, Q.broken_rules(lines), "quarantine_order_lines")
+    return Q.order_line_validation(lines)
+
+
+def duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_order_lines(Layers.open(spark, folder).raw.order_lines)
+
+
+def order_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.order_line_dedup(Layers.open(spark, folder).raw.order_lines)
+
+
+def repeated_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.repeated_order_ids(Layers.open(spark, folder).raw.order_lines)
+
+
+def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.data_quality_profile(Layers.open(spark, folder).raw.order_lines)
+
+
+def product_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.product_price_stats(Layers.open(spark, folder).raw.order_lines)
+
+
+def price_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.price_anomalies(Layers.open(spark, folder).raw.order_lines)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.late_arrival_profile(Layers.open(spark, folder).raw.order_lines)
+
+
+# --- order CSV drop files ---------------------------------------------------------------------
+
+def order_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Good lines of the drop files, appended to a bronze order table; rejects quarantined."""
+    csv_lines = Layers.open(spark, folder).raw.order_csv_lines
+    store = _store(spark, "order-file-ingest")
+    good = csvfiles.ingest(csv_lines)
+    write_counted(store, csvfiles.quarantine(csv_lines), "order_file_quarantine")
+    store.write(good.select(*schemas.ORDER_COLUMNS, F.col("file_name").alias("source_file"),
+                            "line_no"), schemas.BRONZE_ORDERS, "append")
+    return good
+
+
+def order_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected non-empty data lines of the drop files, stored as a quarantine table."""
+    store = _store(spark, "order-file-quarantine")
+    write_counted(store, csvfiles.quarantine(Layers.open(spark, folder).raw.order_csv_lines),
+                  "order_file_quarantine")
+    return store.read("order_file_quarantine")
+
+
+# --- baskets, sketches and models -------------------------------------------------------------
+
+def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pair_affinity(Layers.open(spark, folder).silver)
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_product_sets(Layers.open(spark, folder).silver)
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_customers_per_month(Layers.open(spark, folder).raw.order_lines)
+
+
+def approx_line_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_line_amount_quantiles(Layers.open(spark, folder).raw.order_lines)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_products(Layers.open(spark, folder).raw.order_lines)
+
+
+def sales_weather_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return models.sales_weather_regression(Layers.open(spark, folder).silver)
+
+
+def customer_segments_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    return models.customer_segments_kmeans(Layers.open(spark, folder).silver)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_recommendations(Layers.open(spark, folder).silver)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_demand_forecast(Layers.open(spark, folder).silver)
+
+
+# --- schema drift of the API answers ----------------------------------------------------------
+
+def flatten_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.flatten_weather_responses(Layers.open(spark, folder).raw.weather_responses)
+
+
+def response_schema_union(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Layers.open(spark, folder).raw
+    return responses.response_schema_union(raw.customer_pages, raw.weather_responses)
+
+
+def column_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    raw = Layers.open(spark, folder).raw
+    return responses.column_name_collisions(
+        responses.response_schema_union(raw.customer_pages, raw.weather_responses))
+
+
+# --- sinks and SQL ----------------------------------------------------------------------------
+
+def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer written in replace mode, then append mode; fail mode must refuse."""
+    store = _store(spark, "write-modes")
+    report = reports.total_sales_by_customer(Layers.open(spark, folder).silver)
+    name = "total_sales_by_customer"
+    store.write(report, name, "replace")
+    store.write(report, name, "append")
+    try:
+        store.write(report, name, "fail")
+    except AnalysisException:
+        pass
+    else:
+        raise RuntimeError("fail-if-exists mode wrote over an existing table")
+    return store.read(name)
+
+
+def gold_tables(layers: Layers) -> dict[str, DataFrame]:
+    """The seven gold reports under their stored names."""
+    return {table: reports.GOLD_REPORTS[report](layers.silver)
+            for report, table in schemas.GOLD_TABLES.items()}
+
+
+def gold_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven gold reports as CSV folders with a header; row counts read back."""
+    root = new_run_dir(spark, "gold-csv")
+    return sinks.export_csv(spark, gold_tables(Layers.open(spark, folder)), root)
+
+
+def layer_tables(layers: Layers) -> dict[str, DataFrame]:
+    """Bronze, silver and gold tables under their stored names, for SQL."""
+    return {schemas.BRONZE_CUSTOMERS: layers.customers, schemas.BRONZE_WEATHER: layers.weather,
+            schemas.BRONZE_ORDERS: layers.orders, schemas.SILVER_SALES: layers.silver,
+            **gold_tables(layers)}
+
+
+EXAMPLE_QUERY = """
+SELECT weather_description, COUNT(*) AS n_lines, SUM(quantity) AS units
+FROM silver_sales
+GROUP BY weather_description
+"""
+
+
+def sql_query_source(spark: SparkSession, folder: str, query: str = EXAMPLE_QUERY) -> DataFrame:
+    """Caller-supplied SQL over the layer tables (registered as views)."""
+    return sinks.run_sql(spark, query, layer_tables(Layers.open(spark, folder)))
+
+
+def embedded_database(name: str) -> sinks.JdbcTarget:
+    """An in-memory Derby database inside this JVM: visible only to this process (local mode)."""
+    return sinks.JdbcTarget(f"jdbc:derby:memory:{name};create=true",
+                            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+                            {"pushDownPredicate": "false"})
+
+
+def publish_gold_to_database(spark: SparkSession, folder: str,
+                             target: sinks.JdbcTarget | None = None) -> DataFrame:
+    """Replace the seven gold tables in a relational database; row counts read back from it.
+
+    ``target`` names the database and carries its credentials; without one, an in-process
+    embedded database is used (single-process sessions only).
+    """
+    if target is None:
+        target = embedded_database(new_run_dir(spark, "gold-db").rsplit("/", 1)[-1]
+                                   .replace("-", "_"))
+    return sinks.publish_tables(spark, gold_tables(Layers.open(spark, folder)), target)
+
+
+# --- resumable refresh and lookups ------------------------------------------------------------
+
+def refresh_root(spark: SparkSession, folder: str) -> str:
+    """The stable table folder of refreshes of one raw folder (so a rerun can resume)."""
+    import hashlib
+
+    from orderlens.config import join_path, shared_dir
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return join_path(shared_dir(spark), "orderlens-refresh", tag)
+
+
+def resume_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run (or finish) the full refresh of ``folder``, keeping tables an earlier run finished."""
+    return run_refresh(spark, folder, refresh_root(spark, folder), resume=True)
+
+
+def weather_lookup_enrichment(spark: SparkSession, folder: str, transport=None,
+                              partitions: int = 4) -> DataFrame:
+    """One weather request per distinct coordinate pair of the current customer records.
+
+    Answers already stored in the weather responses are reused by URL; the rest are fetched
+    (``transport``, default plain HTTP) and all answers are written once for landing.
+    """
+    layers = Layers.open(spark, folder)
+    wanted = W.request_urls(layers.customers)
+    cache = layers.raw.weather_responses.select("url", "status", "body", "error", "requested_at")
+    answers = http.fetch_urls(wanted, transport or http.UrllibTransport(), partitions,
+                              cache=cache)
+    store = _store(spark, "weather-lookups")
+    write_counted(store, wanted.join(answers, "url"), "weather_lookup_responses")
+    return store.read("weather_lookup_responses")
+
+
+def customer_api_fetch(spark: SparkSession, folder: str, transport=None,
+                       partitions: int = 4) -> DataFrame:
+    """Fetch the pages of the latest customer crawl and store each raw answer with status and time.
+
+    The page URLs are those of the latest crawl in the saved pages; answers already saved are
+    reused, the rest are fetched with ``transport`` (default plain HTTP).
+    """
+    pages = Layers.open(spark, folder).raw.customer_pages
+    run = F.regexp_extract("url", r"[?&]run=([0-9]+)", 1).try_cast("int")
+    latest = pages.agg(F.max(run)).first()[0]
+    wanted = pages.where(run == latest).select("url").distinct()
+    cache = pages.select("url", "status", "body", F.lit(None).cast("string").alias("error"),
+                         F.col("fetched_at").alias("requested_at"))
+    answers = http.fetch_urls(wanted, transport or http.UrllibTransport(), partitions,
+                              cache=cache)
+    store = _store(spark, "customer-api")
+    write_counted(store, answers.withColumnRenamed("requested_at", "fetched_at"),
+                  "customer_api_pages")
+    return store.read("customer_api_pages")
