@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.config import new_run_dir
-from orderlens.operators import baskets, facts, models, reports, responses, sketches
+from orderlens.operators import asof, baskets, facts, models, reports, responses, sketches
 from orderlens.operators import customers as C
 from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
@@ -153,6 +153,13 @@ def sales_per_weather_main(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_per_weather_main(layers.silver, layers.weather)
 
 
+def sales_per_weather_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean line amount per weather description in force on each order day (as-of join)."""
+    layers = Layers.open(spark, folder)
+    return asof.sales_per_weather_at_order_time(
+        layers.raw.order_lines, layers.customers, W.readings(layers.raw.weather_responses))
+
+
 def weekly_sales_windows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekly_sales_windows(Layers.open(spark, folder).silver)
 

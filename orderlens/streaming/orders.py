@@ -8,13 +8,11 @@ micro-batch, replaced on replay).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlens import schemas
 from orderlens.config import join_path
@@ -34,56 +32,82 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 # --- re-delivery removal -----------------------------------------------------------------------
 
-DEDUP_OUT = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                      for f in schemas.ORDER_LINE_SCHEMA.fields)
+def _same_line(left: str, right: str) -> Column:
+    """Equal in all six order columns, null matching null (NaN matches NaN in Spark joins)."""
+    return reduce(lambda a, b: a & b,
+                  [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in KEY])
 
 
-def _dedup_group(window_us: int):
-    """Per equal-line key: keep a line unless a kept copy is at most ``window_us`` older."""
-    def apply(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.sort_values(["loaded_at", "source_file"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for ts in rows["loaded_at"]:
-            us = int(pd.Timestamp(ts).value // 1000)
-            if last is not None and us - last <= window_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last = us
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + window_us // 1000 + 1)
-        kept = rows[keep]
-        if len(kept):
-            yield kept[[f.name for f in schemas.ORDER_LINE_SCHEMA.fields]]
-    return apply
-
-
-def dedup_stream(lines: DataFrame, window_days: int = 10) -> DataFrame:
-    """Drop lines whose equal line was kept at most ``window_days`` before (stateful).
-
-    State per equal-line key is the last kept loaded_at; it expires once the watermark passes
-    the window, so the state holds only keys seen in the last ``window_days``.
+def _days(n: int) -> Column:
+    return F.make_dt_interval(F.lit(n))
+
+
+def _first_kept(candidates: DataFrame) -> DataFrame:
+    """Per equal-line key the earliest candidate (loaded_at, then smallest source_file)."""
+    first = F.min(F.struct("loaded_at", "source_file")).alias("f")
+    return (candidates.groupBy(*KEY).agg(first)
+            .select(*KEY, "f.source_file", "f.loaded_at"))
+
+
+def dedup_batch(batch: DataFrame, batch_id: int, kept: BatchLog, window_days: int) -> None:
+    """Keep the first deliveries of one micro-batch; the kept table itself is the state.
+
+    Each key's kept copies are found by advancing a frontier: every step takes, per key, the
+    earliest copy more than ``window_days`` after the key's last kept copy (from earlier batches
+    on the first step, from the previous step after that). Single deliveries and re-deliveries
+    inside the window settle on the first step; a later step sees only keys that have copies
+    beyond the window, so the number of steps is the largest count of kept copies of one key in
+    the batch, not the time span of the batch. Each step is one join and one aggregation with
+    map-side combine, so a key with very many copies never lands whole in one task. A replayed
+    batch reads only batches before it, so it produces the same rows again.
     """
-    window_us = window_days * 86_400_000_000
-    return (lines.withColumn("_event", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_event", f"{window_days} days")
-            .groupBy(*KEY)
-            .applyInPandasWithState(_dedup_group(window_us), DEDUP_OUT, "last_us long",
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    names = schemas.ORDER_LINE_SCHEMA.fieldNames()
+    lines = batch.select(*names).persist()
+    try:
+        lo = lines.agg(F.min("loaded_at")).first()[0]
+        if lo is None:
+            kept.write(lines, batch_id)
+            return
+        start = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+        before = (kept.read(schemas.ORDER_LINE_SCHEMA)
+                  .where((F.col("batch_id") < batch_id)
+                         & (F.col("loaded_at") >= start - _days(window_days)))
+                  .groupBy(*KEY).agg(F.max("loaded_at").alias("_last")))
+        remaining, frontier, steps = lines, before, []
+        while True:
+            step = keep_next(remaining, frontier, window_days).persist()
+            if step.isEmpty():
+                step.unpersist()
+                break
+            steps.append(step)
+            frontier = step.select(*KEY, F.col("loaded_at").alias("_last"))
+            remaining = (remaining.alias("b").join(frontier.alias("r"), _same_line("b", "r"))
+                         .where(F.col("b.loaded_at") > F.col("r._last") + _days(window_days))
+                         .select("b.*"))
+        out = reduce(DataFrame.unionByName, steps) if steps else lines.limit(0)
+        kept.write(out.select(*names), batch_id)
+        for step in steps:
+            step.unpersist()
+    finally:
+        lines.unpersist()
+
+
+def keep_next(lines: DataFrame, frontier: DataFrame, window_days: int) -> DataFrame:
+    """Per key the earliest line more than ``window_days`` after the key's ``_last`` (if any)."""
+    joined = lines.alias("b").join(frontier.alias("r"), _same_line("b", "r"), "left")
+    fresh = joined.where(F.col("r._last").isNull()
+                         | (F.col("b.loaded_at") > F.col("r._last") + _days(window_days)))
+    return _first_kept(fresh.select(*[F.col(f"b.{c}") for c in KEY], "b.source_file",
+                                    "b.loaded_at"))
 
 
 def run_order_ingest_dedup(spark: SparkSession, source: str, root: str,
                            window_days: int = 10) -> DataFrame:
     """Stream order lines from ``source``, keep first deliveries, append them to ``root/kept``."""
     kept = BatchLog(spark, join_path(root, "kept"))
-    stream = dedup_stream(read_stream(spark, source, schemas.ORDER_LINE_SCHEMA), window_days)
-    run_available(stream.writeStream.foreachBatch(lambda df, i: kept.write(df, i)),
-                  join_path(root, "_checkpoint"))
+    stream = read_stream(spark, source, schemas.ORDER_LINE_SCHEMA)
+    run_available(stream.writeStream.foreachBatch(
+        lambda df, i: dedup_batch(df, i, kept, window_days)), join_path(root, "_checkpoint"))
     return kept.read(schemas.ORDER_LINE_SCHEMA).drop("batch_id")
 
 
