@@ -88,3 +88,128 @@ class IncrementalOrderLoad:
 
     def quarantined(self) -> DataFrame:
         return self._committed(self.quarantine, QUARANTINE_SCHEMA)
+
+
+# --- the sales fact table, kept current run by run ----------------------------------------------
+
+RUN_SCHEMA = T.StructType([T.StructField("lines_until", T.TimestampNTZType()),
+                           T.StructField("pages_until", T.TimestampNTZType()),
+                           T.StructField("responses_until", T.TimestampNTZType())])
+LINE_SCHEMA = T.StructType([f for f in schemas.SILVER_SCHEMA.fields
+                            if f.name in ("customer_id", "product_id", "order_id", "quantity",
+                                          "price", "order_date")])
+CHANGED_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType())])
+
+
+class IncrementalSilver:
+    """The sales fact table kept current as order lines, customer pages and weather answers arrive.
+
+    Each run takes the raw tables as they stand and processes only rows newer than what the
+    previous run saw (a high-water mark per table, kept in the run ledger; the time filters
+    reach the Parquet scans). A run stores:
+
+    * the new lines, typed as in the fact table (``lines``);
+    * per customer the best new record and reading candidate (``customers``, ``readings``),
+      so the current dimension is the best candidate per customer over all runs;
+    * the dimension snapshot of the run and the customers whose attributes changed since the
+      previous run, including customers that gained or lost a record or a reading (``changed``);
+    * a segment of fact rows (``segments``): the new lines joined to the current dimension plus
+      the earlier lines of the changed customers, rejoined with their new attributes.
+
+    Reading the table keeps a segment's rows of a customer only if that customer did not change
+    in a later run (merge on read), so stored rows are never rewritten in place and a run costs
+    its new lines plus the lines of changed customers. A run counts once its ledger row is
+    written, last; a run stopped before that is invisible and the rerun overwrites its folders.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.lines = BatchLog(spark, join_path(root, "lines"))
+        self.customers = BatchLog(spark, join_path(root, "customers"))
+        self.readings = BatchLog(spark, join_path(root, "readings"))
+        self.dimension = BatchLog(spark, join_path(root, "dimension"))
+        self.changed = BatchLog(spark, join_path(root, "changed"))
+        self.segments = BatchLog(spark, join_path(root, "segments"))
+        self.ledger = BatchLog(spark, join_path(root, "runs"))
+
+    def runs(self) -> DataFrame:
+        return self.ledger.read(RUN_SCHEMA)
+
+    def _committed(self, log: BatchLog, schema: T.StructType, extra: int | None = None):
+        runs = self.runs().select("batch_id")
+        if extra is not None:
+            runs = runs.unionByName(self.spark.range(extra, extra + 1).select(
+                F.col("id").alias("batch_id")))
+        return log.read(schema).join(F.broadcast(runs.distinct()), "batch_id", "left_semi")
+
+    def run(self, order_lines: DataFrame, customer_pages: DataFrame,
+            weather_responses: DataFrame) -> int:
+        """Process the rows that arrived since the last finished run; returns the run number."""
+        from orderlens.functions.columns import iso_date, nan_to_null
+        from orderlens.operators import customers as C
+        from orderlens.operators import facts
+        from orderlens.operators import weather as W
+        from orderlens.streaming import upserts as U
+
+        last = self.runs().orderBy(F.desc("batch_id")).limit(1).collect()
+        run = int(last[0]["batch_id"]) + 1 if last else 0
+        marks = last[0] if last else None
+
+        def since(df: DataFrame, col: str, mark: str) -> DataFrame:
+            seen = marks[mark] if marks else None
+            return df if seen is None else df.where(F.col(col) > F.lit(seen))
+
+        new_lines = since(order_lines, "loaded_at", "lines_until")
+        new_pages = since(customer_pages, "fetched_at", "pages_until")
+        new_answers = since(weather_responses, "requested_at", "responses_until")
+        until = (order_lines.agg(F.max("loaded_at")).first()[0],
+                 customer_pages.agg(F.max("fetched_at")).first()[0],
+                 weather_responses.agg(F.max("requested_at")).first()[0])
+
+        self.lines.write(new_lines.select(
+            "customer_id", "product_id", "order_id", "quantity",
+            nan_to_null("price").alias("price"), iso_date("order_date").alias("order_date")), run)
+        records = C.flatten_records(C.feed_records(new_pages)).where(F.col("id").isNotNull())
+        self.customers.write(U.best_per_key(records, "id", U.CUSTOMER_ORDER,
+                                            schemas.CUSTOMER_COLUMNS), run)
+        self.readings.write(U.best_per_key(W.readings(new_answers), "customer_id",
+                                           U.WEATHER_ORDER, schemas.WEATHER_COLUMNS), run)
+
+        cust = U.best_per_key(self._committed(self.customers, U.CUSTOMER_LOG_SCHEMA, run), "id",
+                              U.CUSTOMER_ORDER, schemas.CUSTOMER_COLUMNS)
+        weather = U.best_per_key(self._committed(self.readings, U.WEATHER_LOG_SCHEMA, run),
+                                 "customer_id", U.WEATHER_ORDER, schemas.WEATHER_COLUMNS)
+        dim_schema = facts.sales_dimension(cust, weather).schema
+        self.dimension.write(facts.sales_dimension(cust, weather), run)
+        current = self.dimension.read(dim_schema).where(F.col("batch_id") == run).drop("batch_id")
+
+        attrs = [c for c in dim_schema.fieldNames() if c != "customer_id"]
+        if last:
+            before = (self.dimension.read(dim_schema)
+                      .where(F.col("batch_id") == int(last[0]["batch_id"])).drop("batch_id"))
+            both = before.alias("o").join(current.alias("n"), "customer_id", "full_outer")
+            differs = ~F.struct(*[F.col(f"o.{c}") for c in attrs]).eqNullSafe(
+                F.struct(*[F.col(f"n.{c}") for c in attrs]))
+            changed = both.where(differs).select("customer_id")
+        else:
+            changed = current.select("customer_id")
+        self.changed.write(changed, run)
+        changed = self.changed.read(CHANGED_SCHEMA).where(F.col("batch_id") == run).drop(
+            "batch_id")
+
+        earlier = (self._committed(self.lines, LINE_SCHEMA).drop("batch_id")
+                   .join(changed, "customer_id", "left_semi"))
+        fresh = self.lines.read(LINE_SCHEMA).where(F.col("batch_id") == run).drop("batch_id")
+        segment = fresh.unionByName(earlier).join(current, "customer_id")
+        self.segments.write(segment.select(*schemas.SILVER_COLUMNS), run)
+        self.ledger.write(self.spark.createDataFrame([until], RUN_SCHEMA), run)
+        return run
+
+    def table(self) -> DataFrame:
+        """The fact table as of the last finished run."""
+        last_change = (self._committed(self.changed, CHANGED_SCHEMA)
+                       .groupBy("customer_id").agg(F.max("batch_id").alias("_changed")))
+        rows = self._committed(self.segments, schemas.SILVER_SCHEMA)
+        return (rows.join(last_change, "customer_id", "left")
+                .where(F.col("_changed").isNull() | (F.col("_changed") <= F.col("batch_id")))
+                .select(*schemas.SILVER_COLUMNS))

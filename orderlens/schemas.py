@@ -113,3 +113,16 @@ SILVER_COLUMNS = [
 ]
 SILVER_WEATHER_COLUMNS = ["weather_description", "main_temp", "main_feels_like",
                           "main_humidity", "wind_speed", "clouds_all"]
+
+SILVER_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("product_id", T.LongType()),
+    T.StructField("order_id", T.LongType()), T.StructField("quantity", T.LongType()),
+    T.StructField("price", T.DoubleType()), T.StructField("order_date", T.DateType()),
+    T.StructField("customer_name", T.StringType()),
+    T.StructField("address_geo_lat", T.StringType()),
+    T.StructField("address_geo_lng", T.StringType()),
+    T.StructField("weather_description", T.StringType()),
+    T.StructField("main_temp", T.DoubleType()), T.StructField("main_feels_like", T.DoubleType()),
+    T.StructField("main_humidity", T.LongType()), T.StructField("wind_speed", T.DoubleType()),
+    T.StructField("clouds_all", T.LongType()),
+])
