@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -50,6 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
@@ -65,6 +67,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_dir(spark), "orderlens-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder below the shared folder and read back.
+
+    Later uses read the stored rows instead of recomputing ``df`` (unlike an RDD checkpoint,
+    the rows are computed once), the lineage is cut, and a lost executor costs no recomputation.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join URI-style paths (``file:/``, ``hdfs://``, ``s3a://`` or plain)."""
     out = base.rstrip("/")

@@ -9,8 +9,8 @@ instead counts, for every row, how many rows have a strictly smaller (or larger)
    table is as small as the partition count;
 4. the counts are joined back to the rows by value.
 
-The range-partitioned table is checkpointed to the shared checkpoint folder so that both uses
-of it see the same partition boundaries.
+The range-partitioned table is stored in the shared folder once, so that both uses of it see
+the same partition boundaries and the input is computed once.
 """
 
 from __future__ import annotations
@@ -18,17 +18,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.config import shared_dir
+from orderlens.config import stage
 
 
 def _ranges(values: DataFrame, value: str, ascending: bool, partitions: int | None) -> DataFrame:
     spark = values.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     key = F.col(value).asc() if ascending else F.col(value).desc()
-    return (values.repartitionByRange(n, key)
-            .withColumn("_range", F.spark_partition_id())
-            .checkpoint(eager=True))
+    ranged = (values.repartitionByRange(n, key)
+              .withColumn("_range", F.spark_partition_id()))
+    return stage(ranged, "ranges")
 
 
 def count_beyond(df: DataFrame, value: str, out: str, ascending: bool = True,

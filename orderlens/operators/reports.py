@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.config import stage
 from orderlens.functions.columns import (line_amount, money, money_mean, money_sum, order_month,
                                          order_quarter, order_year, relative_close, units_sum)
 from orderlens.functions.ranking import count_beyond
@@ -313,9 +314,11 @@ def customer_rfm_scores(summary: DataFrame, buckets: int = 5) -> DataFrame:
     """Recency, frequency and monetary scores 1..``buckets`` (input: customer_order_summary).
 
     Each score is 1 + floor(buckets × W / N), W counting customers strictly worse. The counts
-    come from ``count_beyond``; N and the latest day are one global aggregate row.
+    come from ``count_beyond``; N and the latest day are one global aggregate row. The summary
+    (one row per customer) is stored in the shared folder once, so the fact table is
+    aggregated once rather than once per score.
     """
-    dated = summary.where(F.col("last_order_date").isNotNull())
+    dated = stage(summary.where(F.col("last_order_date").isNotNull()), "rfm-summary")
     n, as_of = dated.agg(F.count(F.lit(1)), F.max("last_order_date")).first()
     base = dated.select(
         "customer_id",
