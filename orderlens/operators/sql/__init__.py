@@ -1,6 +1,8 @@
 """DuckDB SQL that states what some order-line checks return, used to test the Spark versions.
 
 Each ``<query>.sql`` file reads the raw tables as views named after them (``order_lines`` ...).
+A file whose first line is ``-- over: <other>`` reads the result of ``<other>.sql`` as a table
+of that name (the gold reports read ``silver_sales``).
 """
 
 from __future__ import annotations
@@ -16,5 +18,10 @@ def names() -> list[str]:
 
 
 def text(name: str) -> str:
-    """The SQL statement for ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The SQL statement for ``name``, with the statement it reads from as a named CTE."""
+    body = (_HERE / f"{name}.sql").read_text()
+    first = body.splitlines()[0] if body else ""
+    if first.startswith("-- over: "):
+        source = first[len("-- over: "):].strip()
+        return f"WITH {source} AS (\n{text(source)}\n)\n{body}"
+    return body
