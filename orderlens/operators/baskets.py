@@ -4,6 +4,11 @@ A basket is the set of distinct products of one (order_id, customer_id). Pair co
 A-priori: products in fewer than ``min_baskets`` baskets cannot be in a frequent pair, so they are
 removed before baskets are paired. Pairs are formed only inside one basket (an order's lines,
 not a customer's history), then counted with partial aggregation.
+
+Baskets are reduced to distinct products before pairing, so a basket yields at most k(k-1)/2
+pairs for its k distinct frequent products: the pair count is bounded by the product catalogue,
+not by how many lines the order holds. An order holding a large share of all lines still
+becomes one row per distinct product before the self-join.
 """
 
 from __future__ import annotations
