@@ -99,6 +99,17 @@ LINE_SCHEMA = T.StructType([f for f in schemas.SILVER_SCHEMA.fields
                             if f.name in ("customer_id", "product_id", "order_id", "quantity",
                                           "price", "order_date")])
 CHANGED_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType())])
+# Stored lines are split into this many customer-hash folders per run, so a run reads back only
+# the folders that hold a changed customer.
+LINE_BUCKETS = 64
+
+
+STORED_LINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields,
+                                   T.StructField("bucket", T.IntegerType())])
+
+
+def customer_bucket(c: str = "customer_id"):
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(LINE_BUCKETS)).cast("int").alias("bucket")
 
 
 class IncrementalSilver:
@@ -108,7 +119,7 @@ class IncrementalSilver:
     previous run saw (a high-water mark per table, kept in the run ledger; the time filters
     reach the Parquet scans). A run stores:
 
-    * the new lines, typed as in the fact table (``lines``);
+    * the new lines, typed as in the fact table (``lines``), in folders by customer hash;
     * per customer the best new record and reading candidate (``customers``, ``readings``),
       so the current dimension is the best candidate per customer over all runs;
     * the dimension snapshot of the run and the customers whose attributes changed since the
@@ -168,7 +179,8 @@ class IncrementalSilver:
 
         self.lines.write(new_lines.select(
             "customer_id", "product_id", "order_id", "quantity",
-            nan_to_null("price").alias("price"), iso_date("order_date").alias("order_date")), run)
+            nan_to_null("price").alias("price"), iso_date("order_date").alias("order_date"),
+            customer_bucket()), run, partition_by=("bucket",))
         records = C.flatten_records(C.feed_records(new_pages)).where(F.col("id").isNotNull())
         self.customers.write(U.best_per_key(records, "id", U.CUSTOMER_ORDER,
                                             schemas.CUSTOMER_COLUMNS), run)
@@ -197,9 +209,13 @@ class IncrementalSilver:
         changed = self.changed.read(CHANGED_SCHEMA).where(F.col("batch_id") == run).drop(
             "batch_id")
 
-        earlier = (self._committed(self.lines, LINE_SCHEMA).drop("batch_id")
+        # At most LINE_BUCKETS numbers reach the driver; they prune the stored line folders.
+        buckets = [r["bucket"] for r in changed.select(customer_bucket()).distinct().collect()]
+        earlier = (self._committed(self.lines, STORED_LINE_SCHEMA)
+                   .where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
                    .join(changed, "customer_id", "left_semi"))
-        fresh = self.lines.read(LINE_SCHEMA).where(F.col("batch_id") == run).drop("batch_id")
+        fresh = (self.lines.read(STORED_LINE_SCHEMA).where(F.col("batch_id") == run)
+                 .drop("batch_id", "bucket"))
         segment = fresh.unionByName(earlier).join(current, "customer_id")
         self.segments.write(segment.select(*schemas.SILVER_COLUMNS), run)
         self.ledger.write(self.spark.createDataFrame([until], RUN_SCHEMA), run)

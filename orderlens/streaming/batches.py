@@ -23,8 +23,11 @@ class BatchLog:
     spark: SparkSession
     root: str
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(join_path(self.root, f"batch_id={batch_id}"))
+    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(join_path(self.root, f"batch_id={batch_id}"))
 
     def read(self, schema: T.StructType) -> DataFrame:
         """All batches (with a ``batch_id`` column); empty with ``schema`` before the first."""
