@@ -21,7 +21,11 @@ def text(name: str) -> str:
     """The SQL statement for ``name``, with the statement it reads from as a named CTE."""
     body = (_HERE / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
-    if first.startswith("-- over: "):
-        source = first[len("-- over: "):].strip()
-        return f"WITH {source} AS (\n{text(source)}\n)\n{body}"
-    return body
+    if not first.startswith("-- over: "):
+        return body
+    source = first[len("-- over: "):].strip()
+    head = f"WITH {source} AS (\n{text(source)}\n)"
+    statement = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
+    if statement.lstrip().upper().startswith("WITH "):
+        return f"{head},\n{statement.lstrip()[len('WITH '):]}"
+    return f"{head}\n{statement}"
