@@ -1,8 +1,9 @@
-"""DuckDB SQL that states what some order-line checks return, used to test the Spark versions.
+"""DuckDB SQL that states what queries return, used to test the Spark versions.
 
 Each ``<query>.sql`` file reads the raw tables as views named after them (``order_lines`` ...).
-A file whose first line is ``-- over: <other>`` reads the result of ``<other>.sql`` as a table
-of that name (the gold reports read ``silver_sales``).
+A file whose first line is ``-- over: <a>, <b>`` reads the results of ``<a>.sql`` and ``<b>.sql``
+as tables of those names (the gold reports read ``silver_sales``, which reads
+``bronze_customers`` and ``bronze_weather``).
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ def names() -> list[str]:
 
 
 def text(name: str) -> str:
-    """The SQL statement for ``name``, with the statement it reads from as a named CTE."""
+    """The SQL statement for ``name``, with the statements it reads from as named CTEs."""
     body = (_HERE / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
     if not first.startswith("-- over: "):
         return body
-    source = first[len("-- over: "):].strip()
-    head = f"WITH {source} AS (\n{text(source)}\n)"
+    sources = [source.strip() for source in first[len("-- over: "):].split(",")]
+    head = "WITH " + ",\n".join(f"{source} AS (\n{text(source)}\n)" for source in sources)
     statement = "\n".join(line for line in body.splitlines() if not line.startswith("--"))
     if statement.lstrip().upper().startswith("WITH "):
         return f"{head},\n{statement.lstrip()[len('WITH '):]}"

@@ -1,49 +1,6 @@
+-- over: bronze_customers, bronze_weather
 -- The sales fact table: every order line whose customer has a current record and a current
 -- weather reading, with the customer's name and coordinates and the reading's main fields.
--- Current record: latest (fetched_at, page_id, array position) among status-200 pages that
--- are JSON arrays, elements that are JSON objects with an integer id. Current reading: latest
--- (requested_at, request_id) among status-200 responses whose body is a JSON object.
-WITH pages AS (
-    SELECT page_id, fetched_at, body
-    FROM customer_pages
-    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
-),
-elements AS (
-    SELECT page_id, fetched_at, i AS position, json_extract(body, '$[' || i || ']') AS e
-    FROM (SELECT *, unnest(range(json_array_length(body)::BIGINT)) AS i FROM pages)
-),
-records AS (
-    SELECT page_id, fetched_at, position,
-           CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
-                THEN json_extract(e, '$.id')::BIGINT END AS id,
-           json_extract_string(e, '$.name') AS name,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT' AND json_type(e, '$.address.geo') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.geo.lat') END AS address_geo_lat,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT' AND json_type(e, '$.address.geo') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.geo.lng') END AS address_geo_lng
-    FROM elements
-    WHERE json_type(e) = 'OBJECT'
-),
-customers AS (
-    SELECT id, name, address_geo_lat, address_geo_lng
-    FROM records
-    WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DESC,
-                                                     position DESC) = 1
-),
-readings AS (
-    SELECT customer_id,
-           json_extract_string(body, '$.weather[0].description') AS weather_description,
-           TRY_CAST(json_extract_string(body, '$.main.temp') AS DOUBLE) AS main_temp,
-           TRY_CAST(json_extract_string(body, '$.main.feels_like') AS DOUBLE) AS main_feels_like,
-           TRY_CAST(json_extract_string(body, '$.main.humidity') AS BIGINT) AS main_humidity,
-           TRY_CAST(json_extract_string(body, '$.wind.speed') AS DOUBLE) AS wind_speed,
-           TRY_CAST(json_extract_string(body, '$.clouds.all') AS BIGINT) AS clouds_all
-    FROM weather_responses
-    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY requested_at DESC,
-                                                              request_id DESC) = 1
-)
 SELECT o.customer_id, o.product_id, o.order_id, o.quantity,
        CASE WHEN NOT isnan(o.price) THEN o.price END AS price,
        CASE WHEN regexp_full_match(o.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -52,5 +9,5 @@ SELECT o.customer_id, o.product_id, o.order_id, o.quantity,
        r.weather_description, r.main_temp, r.main_feels_like, r.main_humidity, r.wind_speed,
        r.clouds_all
 FROM order_lines o
-JOIN customers c ON o.customer_id = c.id
-JOIN readings r ON o.customer_id = r.customer_id
+JOIN bronze_customers c ON o.customer_id = c.id
+JOIN bronze_weather r ON o.customer_id = r.customer_id
