@@ -1,47 +1,9 @@
--- The current customer record per integer id: elements of status-200 pages that are JSON
--- arrays, objects only, latest by (fetched_at, page_id, array position), nested fields
--- flattened to underscore names (a field below a value that is not an object is null).
-WITH pages AS (
-    SELECT page_id, fetched_at, body
-    FROM customer_pages
-    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
-),
-elements AS (
-    SELECT page_id, fetched_at, i AS position, json_extract(body, '$[' || i || ']') AS e
-    FROM (SELECT *, unnest(range(json_array_length(body)::BIGINT)) AS i FROM pages)
-),
-records AS (
-    SELECT page_id, fetched_at, position,
-           CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
-                THEN json_extract(e, '$.id')::BIGINT END AS id,
-           json_extract_string(e, '$.name') AS name,
-           json_extract_string(e, '$.username') AS username,
-           json_extract_string(e, '$.email') AS email,
-           json_extract_string(e, '$.phone') AS phone,
-           json_extract_string(e, '$.website') AS website,
-           CASE WHEN json_type(e, '$.company') = 'OBJECT'
-                THEN json_extract_string(e, '$.company.name') END AS company_name,
-           CASE WHEN json_type(e, '$.company') = 'OBJECT'
-                THEN json_extract_string(e, '$.company.catchPhrase') END AS company_catchPhrase,
-           CASE WHEN json_type(e, '$.company') = 'OBJECT'
-                THEN json_extract_string(e, '$.company.bs') END AS company_bs,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.street') END AS address_street,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.suite') END AS address_suite,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.city') END AS address_city,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.zipcode') END AS address_zipcode,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT' AND json_type(e, '$.address.geo') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.geo.lat') END AS address_geo_lat,
-           CASE WHEN json_type(e, '$.address') = 'OBJECT' AND json_type(e, '$.address.geo') = 'OBJECT'
-                THEN json_extract_string(e, '$.address.geo.lng') END AS address_geo_lng
-    FROM elements
-    WHERE json_type(e) = 'OBJECT'
-)
-SELECT id, name, username, email, phone, website, company_name, company_catchPhrase, company_bs, address_street, address_suite, address_city, address_zipcode, address_geo_lat, address_geo_lng
-FROM records
+-- over: customer_records
+-- The current customer record per integer id: latest by (fetched_at, page_id, array position).
+SELECT id, name, username, email, phone, website, company_name, company_catchPhrase, company_bs,
+       address_street, address_suite, address_city, address_zipcode, address_geo_lat,
+       address_geo_lng
+FROM customer_records
 WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DESC,
                                                  position DESC) = 1
