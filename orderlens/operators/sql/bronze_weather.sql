@@ -31,6 +31,6 @@ SELECT customer_id,
        TRY_CAST(json_extract_string(body, '$.sys.sunset') AS BIGINT) AS sys_sunset,
        TRY_CAST(json_extract_string(body, '$.rain."1h"') AS DOUBLE) AS rain_1h
 FROM weather_responses
-WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY requested_at DESC,
                                                           request_id DESC) = 1

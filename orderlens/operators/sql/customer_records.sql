@@ -4,7 +4,7 @@
 WITH pages AS (
     SELECT page_id, fetched_at, body
     FROM customer_pages
-    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+    WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'ARRAY'
 ),
 elements AS (
     SELECT page_id, fetched_at, i AS position, json_extract(body, '$[' || i || ']') AS e

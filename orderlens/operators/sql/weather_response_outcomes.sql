@@ -4,7 +4,7 @@ WITH classified AS (
     SELECT request_id, customer_id, requested_at, status, body,
            CASE WHEN status IS NULL THEN 'transport_error'
                 WHEN status <> 200 THEN 'http_error'
-                WHEN COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) THEN 'ok'
+                WHEN COALESCE((CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT', false) THEN 'ok'
                 ELSE 'bad_body' END AS outcome
     FROM weather_responses
 )
