@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings the pipeline is planned for: adaptive execution re-plans joins from runtime sizes
 # (broadcast only when the measured side is small), splits skewed join partitions (a single
@@ -72,10 +73,16 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
     Later uses read the stored rows instead of recomputing ``df`` (unlike an RDD checkpoint,
     the rows are computed once), the lineage is cut, and a lost executor costs no recomputation.
+    Shuffle files of the write go as soon as it is done, since nothing reads them again.
     """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_path(base: str, *parts: str) -> str:
