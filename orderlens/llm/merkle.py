@@ -91,14 +91,23 @@ def fingerprint(text: Column | str) -> Column:
     return prints(text)
 
 
-def similarity(a: Column | str, b: Column | str) -> Column:
-    """``likeness`` of two fingerprint columns; null if either is null."""
+def compared(text: Column | str, *others: Column | str) -> Column:
+    """Fingerprints of several texts and how alike the first is to each other one.
 
-    @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            yield pa.array([None if x is None or y is None else likeness(x, y)
-                            for x, y in zip(left.to_pylist(), right.to_pylist(), strict=True)],
-                           pa.float64())
+    The result is a struct of the arrays ``fingerprints`` (first the text's own) and
+    ``likenesses`` (by the order of ``others``). A null text counts as empty.
+    """
 
-    return compare(a, b)
+    @F.arrow_udf("struct<fingerprints: array<string>, likenesses: array<double>>")
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        kind = pa.struct([("fingerprints", pa.list_(pa.string())),
+                          ("likenesses", pa.list_(pa.float64()))])
+        for columns in batches:
+            rows = []
+            for texts in zip(*columns, strict=True):
+                prints = [merkle(t.as_py() or "") for t in texts]
+                rows.append({"fingerprints": prints,
+                             "likenesses": [likeness(prints[0], other) for other in prints[1:]]})
+            yield pa.array(rows, kind)
+
+    return compare(text, *others)
