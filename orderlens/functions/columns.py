@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # decimal, so totals do not depend on partitioning or task order; the total is a double again.
 MONEY_TYPE = "decimal(38,10)"
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-SIGNED_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+SIGNED_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def col_(c: str | Column) -> Column:

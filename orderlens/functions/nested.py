@@ -103,7 +103,7 @@ def _json_type(value: Column, text: Column) -> Column:
 
 
 def field_types(records: DataFrame, doc: str = "doc", text: str = "text",
-                record_id: str = "record_id", max_depth: int = 64) -> DataFrame:
+                record_id: str = "record_id") -> DataFrame:
     """(record_id, field_path, json_type) for every field path of every JSON object record.
 
     ``doc`` is the record as VARIANT and ``text`` its JSON text. Objects are walked, arrays are
@@ -113,7 +113,7 @@ def field_types(records: DataFrame, doc: str = "doc", text: str = "text",
     level = records.select(record_id, F.lit(None).cast("string").alias("prefix"),
                            F.col(doc).alias("v"), F.col(text).alias("t"))
     found = []
-    for _ in range(max_depth):
+    while True:
         entries = level.select(
             record_id, "prefix",
             F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "cv"),

@@ -3,9 +3,9 @@
 Each customer has few readings, so the readings are turned into validity intervals per customer
 (a reading holds from its calendar day until the day of the customer's next reading). Joining
 the lines to the intervals on customer_id with a range condition matches each line to at most
-one interval: the join never multiplies lines, the large side is shuffled once, and a customer
-holding a large share of the lines is split by adaptive skew-join handling. The intervals are a
-small per-customer table, so the planner may broadcast them when their measured size allows.
+one interval: the join never multiplies lines and the large side is shuffled once. The intervals
+are stored first, so that adaptive execution can split the partition of a customer with a large
+share of the lines, or broadcast the intervals when their measured size allows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import iso_date, line_amount, money_mean
+from orderlens.config import stage
+from orderlens.functions.columns import (
+    iso_date,
+    line_amount,
+    money,
+    money_mean,
+    money_sum,
+    nan_to_null,
+    order_month,
+    order_year,
+)
 
 
 def reading_intervals(readings: DataFrame) -> DataFrame:
@@ -36,9 +46,9 @@ def lines_with_reading_at_order_time(order_lines: DataFrame, customers: DataFram
     known = customers.select(F.col("id").alias("customer_id")).distinct()
     lines = (order_lines.select("customer_id", "quantity", "price",
                                 iso_date("order_date").alias("order_day"))
-             .where(F.col("order_day").isNotNull())
-             .join(known, "customer_id", "left_semi"))
-    intervals = reading_intervals(readings).alias("r")
+             .where(F.col("order_day").isNotNull()))
+    intervals = stage(reading_intervals(readings).join(known, "customer_id", "left_semi"),
+                      "reading-intervals").alias("r")
     in_force = ((F.col("l.customer_id") == F.col("r.customer_id"))
                 & (F.col("r.reading_day") <= F.col("l.order_day"))
                 & (F.col("r.valid_until").isNull()
@@ -56,3 +66,61 @@ def sales_per_weather_at_order_time(order_lines: DataFrame, customers: DataFrame
             .groupBy("weather_description")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  money_mean(line_amount()).alias("avg_sale")))
+
+
+def sales_per_weather_condition_by_month(order_lines: DataFrame, customers: DataFrame,
+                                         observations: DataFrame) -> DataFrame:
+    """Lines and mean line amount per order month and the weather in the customer's city that day.
+
+    Of a day's observations in a city the last counts; lines without one are left out. The lines
+    are summed per customer and day first, so that customer and weather meet those sums only.
+    """
+    days = (order_lines.select("customer_id", iso_date("order_date").alias("day"),
+                               line_amount().alias("amount"))
+            .where(F.col("day").isNotNull()).groupBy("customer_id", "day")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("amount").alias("priced"),
+                 F.sum(money("amount")).alias("total")))
+    homes = customers.select(F.col("id").alias("customer_id"), F.col("address_city").alias("city"))
+    weather = (observations.groupBy("city", F.to_date("observed_at").alias("day"))
+               .agg(F.max_by("weather_description", F.struct("observed_at", "observation_id"))
+                    .alias("weather_description")))
+    cities = (days.join(homes, "customer_id").groupBy("city", "day")
+              .agg(*[F.sum(c).alias(c) for c in ("lines", "priced", "total")]))
+    return (cities.join(weather, ["city", "day"]).where(F.col("weather_description").isNotNull())
+            .groupBy(order_year("day").alias("order_year"), order_month("day").alias("order_month"),
+                     "weather_description")
+            .agg(F.sum("lines").alias("n_lines"),
+                 F.try_divide(F.sum("total").cast("double"), F.sum("priced").cast("double"))
+                 .alias("avg_sale")))
+
+
+def product_margins(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Units, revenue, cost and margin per product at the unit cost in force on each order day.
+
+    Lines without a cost, price or quantity only count as ``n_uncosted``. Lines are summed per
+    product and day before they meet the catalogue.
+    """
+    costable = F.col("quantity").isNotNull() & F.col("price").isNotNull()
+    days = (silver.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
+            .groupBy("product_id", F.col("order_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(costable, 1)).alias("costable"),
+                 F.sum(F.when(costable, F.col("quantity"))).alias("units"),
+                 F.sum(F.when(costable, money(line_amount()))).alias("sales")))
+    latest = F.struct("changed_at", "entry_id")
+    entries = (catalog.groupBy("product_id", F.to_date("changed_at").alias("since"))
+               .agg(F.max_by(nan_to_null("unit_cost"), latest).alias("unit_cost")))
+    following = Window.partitionBy("product_id").orderBy("since")
+    entries = entries.withColumn("until", F.lead("since").over(following)).alias("e")
+    names = catalog.groupBy("product_id").agg(F.max_by(F.struct("name", "category"), latest).alias("n"))
+    in_force = ((F.col("d.product_id") == F.col("e.product_id")) & (F.col("e.since") <= F.col("d.day"))
+                & (F.col("e.until").isNull() | (F.col("d.day") < F.col("e.until"))))
+    costed = F.col("unit_cost").isNotNull()
+    totals = (days.alias("d").join(entries, in_force, "left").groupBy("d.product_id").agg(
+        F.coalesce(F.sum(F.when(costed, F.col("units"))), F.lit(0)).alias("quantity"),
+        F.coalesce(F.sum(F.when(costed, F.col("sales"))).cast("double"), F.lit(0.0)).alias("total_sales"),
+        money_sum(F.col("units") * F.col("unit_cost")).alias("total_cost"),
+        (F.sum("lines") - F.coalesce(F.sum(F.when(costed, F.col("costable"))), F.lit(0)))
+        .alias("n_uncosted")))
+    return totals.join(names, "product_id", "left").select(
+        "product_id", "n.name", "n.category", "quantity", "total_sales", "total_cost",
+        (F.col("total_sales") - F.col("total_cost")).alias("margin"), "n_uncosted")

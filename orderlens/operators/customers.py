@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions import json as J
+from orderlens.operators.components import connected_components
 
 
 def _leaf(v, path: str):
@@ -171,3 +172,40 @@ def crawl_coverage(customer_pages: DataFrame) -> DataFrame:
                     F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
                     F.coalesce("n_customers", F.lit(0)).cast("bigint").alias("n_customers"),
                     "first_fetch", "last_fetch"))
+
+
+def identity_groups(customer_pages: DataFrame) -> DataFrame:
+    """Customer ids that belong to one person: linked by an email or phone number of any record.
+
+    Ids that share a value are linked with the smallest of them, so a value that very many ids
+    have costs one link each.
+    """
+    records = feed_records(customer_pages).where(F.col("id").isNotNull())
+    email = F.concat(F.lit("email "), F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", "")))
+    phone = F.concat(F.lit("phone "), F.regexp_replace("phone", "[^0-9]", ""))
+    values = (records.select("id", F.explode(F.array(email, phone)).alias("value"))
+              .where(F.length("value") > len("email ")).distinct())
+    firsts = values.groupBy("value").agg(F.min("id").alias("first"))
+    links = values.join(firsts, "value").where("id <> first").select("id", "first")
+    members = connected_components(links, "id", "first")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n_ids"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("id"), F.col("component").alias("person_id"), "n_ids")
+
+
+def record_conflicts(*page_tables: DataFrame) -> DataFrame:
+    """Customers that one fetch time delivers with different records, and the fields that differ."""
+    columns = ["page_id", "url", "fetched_at", "status", "body"]
+    pages = page_tables[0].select(columns)
+    for more in page_tables[1:]:
+        pages = pages.unionByName(more.select(columns))
+    records = flatten_records(feed_records(pages)).where(F.col("id").isNotNull())
+    versions = (records.groupBy("id", "fetched_at", *schemas.CUSTOMER_COLUMNS)
+                .agg(F.count(F.lit(1)).alias("copies")))
+    # Null is a value of its own here: it differs from every text.
+    differs = [F.when((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))),
+                      F.lit(c)) for c in sorted(schemas.CUSTOMER_COLUMNS)]
+    return (versions.groupBy("id", "fetched_at")
+            .agg(F.sum("copies").alias("n_records"), F.count(F.lit(1)).alias("n_versions"),
+                 F.array_compact(F.array(*differs)).alias("fields"))
+            .where("n_versions > 1"))

@@ -3,8 +3,9 @@
 ``silver_sales`` joins the order lines to the current customer record and the current weather
 reading. The two dimensions are joined to each other first (both are keyed by customer), so the
 large order table is shuffled — or streamed past a broadcast, when adaptive execution measures
-the dimension as small — exactly once. A customer holding a large share of the lines is handled
-by adaptive skew-join splitting of that partition.
+the dimension as small — exactly once. The joined dimension is stored before the lines meet it:
+adaptive execution splits the partition of a customer with a large share of the lines only if
+both sides of the join are shuffled for it, which a side that is itself a join would not be.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.config import stage
 from orderlens.functions.columns import iso_date, nan_to_null
 from orderlens.operators import customers as C
 from orderlens.operators import weather as W
@@ -34,7 +36,8 @@ def silver_from(order_lines: DataFrame, customers: DataFrame, weather: DataFrame
     lines = order_lines.select(
         "customer_id", "product_id", "order_id", "quantity",
         nan_to_null("price").alias("price"), iso_date("order_date").alias("order_date"))
-    return (lines.join(sales_dimension(customers, weather), "customer_id")
+    dimension = stage(sales_dimension(customers, weather), "sales-dimension")
+    return (lines.join(dimension, "customer_id")
             .select(*schemas.SILVER_COLUMNS))
 
 

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.functions.columns import date_problem, is_iso_date, iso_date, money_mean
+from orderlens.config import stage
+from orderlens.functions.columns import (
+    date_problem,
+    is_iso_date,
+    iso_date,
+    line_amount,
+    money,
+    money_mean,
+)
 
 KEY = schemas.ORDER_COLUMNS
 
@@ -147,7 +155,7 @@ def product_price_stats(order_lines: DataFrame) -> DataFrame:
 def price_anomalies(order_lines: DataFrame, factor: float = 2.0) -> DataFrame:
     """Order lines priced above ``factor`` × or below 1/``factor`` × their product's median."""
     priced = _priced(order_lines)
-    joined = priced.join(price_medians(order_lines), "product_id")
+    joined = priced.join(stage(price_medians(order_lines), "price-medians"), "product_id")
     m, p = F.col("median_price"), F.col("price")
     flagged = joined.where((p > F.lit(factor) * m) | (p < m / F.lit(factor)))
     return flagged.select("order_id", "customer_id", "product_id", "price", "median_price",
@@ -166,3 +174,18 @@ def late_arrival_profile(order_lines: DataFrame, late_after_days: int = 3) -> Da
                  F.count(F.when(F.col("delay") > late_after_days, 1)).alias("n_late"),
                  F.max("delay").cast("int").alias("max_delay_days")))
 
+
+
+def monthly_revenue_restatements(order_lines: DataFrame) -> DataFrame:
+    """Each order month's revenue as known at the end of every month that brought lines for it."""
+    dated = order_lines.select(iso_date("order_date").alias("day"), line_amount().alias("amount"),
+                               F.trunc("loaded_at", "month").alias("load_month"))
+    loads = (dated.where(F.col("day").isNotNull())
+             .groupBy(F.year("day").alias("order_year"), F.month("day").alias("order_month"),
+                      "load_month")
+             .agg(F.count(F.lit(1)).alias("new_lines"),
+                  F.coalesce(F.sum(money("amount")), F.lit(0)).alias("new")))
+    until = Window.partitionBy("order_year", "order_month").orderBy("load_month")
+    return loads.select("order_year", "order_month", "load_month", "new_lines",
+                        F.col("new").cast("double").alias("new_sales"),
+                        F.sum("new").over(until).cast("double").alias("known_sales"))

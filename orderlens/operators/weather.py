@@ -60,3 +60,30 @@ def request_urls(customers: DataFrame, template: str = WEATHER_URL_TEMPLATE) ->
              .agg(F.count(F.lit(1)).alias("n_customers")))
     url = F.concat(F.lit(pre), F.col("lat"), F.lit(mid), F.col("lon"), F.lit(post))
     return pairs.select("lat", "lon", url.alias("url"), "n_customers")
+
+
+def retry_queue(customers: DataFrame, weather_responses: DataFrame,
+                longest_wait_hours: int = 168) -> DataFrame:
+    """Current customers whose latest lookup failed, and when to ask again.
+
+    ``n_attempts`` counts the lookups since the last good one. The wait doubles with each of them,
+    from two hours up to ``longest_wait_hours``.
+    """
+    lookups = outcomes(weather_responses).select(
+        "customer_id", "status", "outcome", F.struct("requested_at", "request_id").alias("at"))
+    good = (lookups.where(F.col("outcome") == "ok").groupBy("customer_id")
+            .agg(F.max("at").alias("good")))
+    failed = (lookups.join(good, "customer_id", "left")
+              .where(F.col("good").isNull() | (F.col("at") > F.col("good")))
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("n_attempts"),
+                   F.max_by(F.struct("at", "status", "outcome"), "at").alias("last")))
+    known = customers.select(F.col("id").alias("customer_id"), F.col("address_geo_lat").alias("lat"),
+                             F.col("address_geo_lng").alias("lon"))
+    hours = F.least(F.pow(F.lit(2.0), F.col("n_attempts")), F.lit(float(longest_wait_hours)))
+    return known.join(failed, "customer_id").select(
+        "customer_id", "lat", "lon", "n_attempts",
+        F.col("last.at.requested_at").alias("last_requested_at"),
+        F.col("last.status").alias("last_status"), F.col("last.outcome").alias("last_outcome"),
+        (F.col("last.at.requested_at") + F.make_dt_interval(hours=hours.cast("int")))
+        .alias("next_attempt_at"))

@@ -8,12 +8,12 @@ Loaded rows are never rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens import schemas
-from orderlens.config import join_path
+from orderlens.config import join_path, stage
 from orderlens.sources import csvfiles
 from orderlens.sources.store import open_store
 from orderlens.streaming.batches import BatchLog
@@ -92,9 +92,11 @@ class IncrementalOrderLoad:
 
 # --- the sales fact table, kept current run by run ----------------------------------------------
 
-RUN_SCHEMA = T.StructType([T.StructField("lines_until", T.TimestampNTZType()),
-                           T.StructField("pages_until", T.TimestampNTZType()),
-                           T.StructField("responses_until", T.TimestampNTZType())])
+RUN_SCHEMA = T.StructType([T.StructField("new_lines", T.LongType())])
+FILE_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+                            T.StructField("loaded_at", T.TimestampNTZType()),
+                            T.StructField("n", T.LongType())])
+SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType())])
 LINE_SCHEMA = T.StructType([f for f in schemas.SILVER_SCHEMA.fields
                             if f.name in ("customer_id", "product_id", "order_id", "quantity",
                                           "price", "order_date")])
@@ -105,6 +107,7 @@ LINE_BUCKETS = 64
 
 
 STORED_LINE_SCHEMA = T.StructType([*LINE_SCHEMA.fields,
+                                   T.StructField("line_id", T.LongType()),
                                    T.StructField("bucket", T.IntegerType())])
 
 
@@ -115,9 +118,10 @@ def customer_bucket(c: str = "customer_id"):
 class IncrementalSilver:
     """The sales fact table kept current as order lines, customer pages and weather answers arrive.
 
-    Each run takes the raw tables as they stand and processes only rows newer than what the
-    previous run saw (a high-water mark per table, kept in the run ledger; the time filters
-    reach the Parquet scans). A run stores:
+    Each run takes the raw tables as they stand and processes only rows that no earlier run has
+    consumed, whatever their time stamps. Order lines are told apart by delivery (source file and
+    landing time) and line count; only in a delivery that has grown since are single lines
+    compared. Pages and weather answers are told apart by their unique ids. A run stores:
 
     * the new lines, typed as in the fact table (``lines``), in folders by customer hash;
     * per customer the best new record and reading candidate (``customers``, ``readings``),
@@ -141,6 +145,9 @@ class IncrementalSilver:
         self.dimension = BatchLog(spark, join_path(root, "dimension"))
         self.changed = BatchLog(spark, join_path(root, "changed"))
         self.segments = BatchLog(spark, join_path(root, "segments"))
+        self.files = BatchLog(spark, join_path(root, "files"))
+        self.pages = BatchLog(spark, join_path(root, "pages"))
+        self.answers = BatchLog(spark, join_path(root, "answers"))
         self.ledger = BatchLog(spark, join_path(root, "runs"))
 
     def runs(self) -> DataFrame:
@@ -153,9 +160,37 @@ class IncrementalSilver:
                 F.col("id").alias("batch_id")))
         return log.read(schema).join(F.broadcast(runs.distinct()), "batch_id", "left_semi")
 
+    def _new_lines(self, order_lines: DataFrame, run: int) -> DataFrame:
+        """Lines not consumed yet, with ``line_id``; logs how many each delivery brought."""
+        delivery = ["source_file", "loaded_at"]
+        seen = (self._committed(self.files, FILE_SCHEMA).groupBy(*delivery)
+                .agg(F.sum("n").alias("seen")))
+        counts = order_lines.groupBy(*delivery).agg(F.count(F.lit(1)).alias("total"))
+        due = stage(counts.join(seen, delivery, "left").fillna(0, ["seen"])
+                    .where(F.col("total") > F.col("seen")), "due-deliveries")
+        self.files.write(due.select(*delivery, (F.col("total") - F.col("seen")).alias("n")), run)
+        columns = sorted(order_lines.columns)
+        arrived = (order_lines.withColumn("line_id", F.xxhash64(F.to_json(F.struct(*columns))))
+                   .join(due.drop("total"), delivery))
+        # Equal lines are numbered, so that of three copies two consumed ones leave one.
+        copies = Window.partitionBy("line_id").orderBy(F.lit(1))
+        grown = (arrived.where(F.col("seen") > 0).withColumn("copy", F.row_number().over(copies)))
+        used = (self._committed(self.lines, STORED_LINE_SCHEMA).groupBy("line_id")
+                .agg(F.count(F.lit(1)).alias("used")))
+        left = (grown.join(used, "line_id", "left")
+                .where(F.col("copy") > F.coalesce("used", F.lit(0))).drop("copy", "used"))
+        return arrived.where(F.col("seen") == 0).unionByName(left)
+
+    def _unseen(self, rows: DataFrame, key: str, log: BatchLog, run: int) -> DataFrame:
+        """Rows whose unique id no earlier run has consumed; logs their ids."""
+        seen = self._committed(log, SEEN_SCHEMA).select(F.col("row_id").alias(key))
+        new = rows.join(seen, key, "left_anti")
+        log.write(new.select(F.col(key).alias("row_id")), run)
+        return new
+
     def run(self, order_lines: DataFrame, customer_pages: DataFrame,
             weather_responses: DataFrame) -> int:
-        """Process the rows that arrived since the last finished run; returns the run number."""
+        """Process the rows that no finished run has consumed; returns the run number."""
         from orderlens.functions.columns import iso_date, nan_to_null
         from orderlens.operators import customers as C
         from orderlens.operators import facts
@@ -164,23 +199,14 @@ class IncrementalSilver:
 
         last = self.runs().orderBy(F.desc("batch_id")).limit(1).collect()
         run = int(last[0]["batch_id"]) + 1 if last else 0
-        marks = last[0] if last else None
-
-        def since(df: DataFrame, col: str, mark: str) -> DataFrame:
-            seen = marks[mark] if marks else None
-            return df if seen is None else df.where(F.col(col) > F.lit(seen))
-
-        new_lines = since(order_lines, "loaded_at", "lines_until")
-        new_pages = since(customer_pages, "fetched_at", "pages_until")
-        new_answers = since(weather_responses, "requested_at", "responses_until")
-        until = (order_lines.agg(F.max("loaded_at")).first()[0],
-                 customer_pages.agg(F.max("fetched_at")).first()[0],
-                 weather_responses.agg(F.max("requested_at")).first()[0])
+        new_lines = self._new_lines(order_lines, run)
+        new_pages = self._unseen(customer_pages, "page_id", self.pages, run)
+        new_answers = self._unseen(weather_responses, "request_id", self.answers, run)
 
         self.lines.write(new_lines.select(
             "customer_id", "product_id", "order_id", "quantity",
             nan_to_null("price").alias("price"), iso_date("order_date").alias("order_date"),
-            customer_bucket()), run, partition_by=("bucket",))
+            "line_id", customer_bucket()), run, partition_by=("bucket",))
         records = C.flatten_records(C.feed_records(new_pages)).where(F.col("id").isNotNull())
         self.customers.write(U.best_per_key(records, "id", U.CUSTOMER_ORDER,
                                             schemas.CUSTOMER_COLUMNS), run)
@@ -212,13 +238,13 @@ class IncrementalSilver:
         # At most LINE_BUCKETS numbers reach the driver; they prune the stored line folders.
         buckets = [r["bucket"] for r in changed.select(customer_bucket()).distinct().collect()]
         earlier = (self._committed(self.lines, STORED_LINE_SCHEMA)
-                   .where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+                   .where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket", "line_id")
                    .join(changed, "customer_id", "left_semi"))
         fresh = (self.lines.read(STORED_LINE_SCHEMA).where(F.col("batch_id") == run)
-                 .drop("batch_id", "bucket"))
+                 .drop("batch_id", "bucket", "line_id"))
         segment = fresh.unionByName(earlier).join(current, "customer_id")
         self.segments.write(segment.select(*schemas.SILVER_COLUMNS), run)
-        self.ledger.write(self.spark.createDataFrame([until], RUN_SCHEMA), run)
+        self.ledger.write(fresh.agg(F.count(F.lit(1)).alias("new_lines")), run)
         return run
 
     def table(self) -> DataFrame:

@@ -1,43 +1,58 @@
 """Runnable jobs: each takes a session and the folder of raw tables and returns a DataFrame.
 
-Jobs whose purpose is to store a table write it below a fresh folder inside the shared
-checkpoint folder and return the table as read back; the others return the lazy plan.
+Jobs that build a bronze, silver or gold table store it under its name below the shared folder,
+where the next run replaces it, and return the table as read back (see ``tables``); the others
+return the lazy plan.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.config import new_run_dir
+from orderlens.config import join_path, new_run_dir, shared_dir
 from orderlens.operators import asof, baskets, facts, models, reports, responses, sketches
 from orderlens.operators import customers as C
 from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
 from orderlens.sources import csvfiles, http, sinks
 from orderlens.plans.layers import Layers
+from orderlens.sources.raw import open_raw
 from orderlens.plans.refresh import NoWeatherReadings, run_refresh, write_counted
-from orderlens.sources.store import open_store
+from orderlens.sources.store import TableStore, open_store
 
 
 def _store(spark: SparkSession, purpose: str):
     return open_store(spark, new_run_dir(spark, purpose))
 
 
+def table_root(spark: SparkSession, folder: str) -> str:
+    """Where the named tables of one raw folder live: every run replaces the tables found there."""
+    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return join_path(shared_dir(spark), "orderlens-tables", tag)
+
+
+def tables(spark: SparkSession, folder: str) -> TableStore:
+    """The stored bronze, silver and gold tables of one raw folder."""
+    return open_store(spark, table_root(spark, folder))
+
+
 # --- bronze and silver ------------------------------------------------------------------------
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Land the customer pages as one flat current record per customer (key: id)."""
-    store = _store(spark, "bronze-customers")
+    store = tables(spark, folder)
     write_counted(store, Layers.open(spark, folder).customers, schemas.BRONZE_CUSTOMERS, ["id"])
     return store.read(schemas.BRONZE_CUSTOMERS)
 
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Land the order lines unchanged, customer_id first."""
-    store = _store(spark, "bronze-orders")
+    store = tables(spark, folder)
     write_counted(store, Layers.open(spark, folder).orders, schemas.BRONZE_ORDERS, ["customer_id"])
     return store.read(schemas.BRONZE_ORDERS)
 
@@ -47,28 +62,28 @@ def bronze_weather(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers.open(spark, folder)
     if W.readings(layers.raw.weather_responses).limit(1).count() == 0:
         raise NoWeatherReadings("no weather lookup succeeded; nothing was overwritten")
-    store = _store(spark, "bronze-weather")
+    store = tables(spark, folder)
     write_counted(store, layers.weather, schemas.BRONZE_WEATHER, ["customer_id"])
     return store.read(schemas.BRONZE_WEATHER)
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the sales fact table (customer_id, product_id first)."""
-    store = _store(spark, "silver-sales")
+    store = tables(spark, folder)
     write_counted(store, Layers.open(spark, folder).silver, schemas.SILVER_SALES,
                   ["customer_id", "product_id"])
     return store.read(schemas.SILVER_SALES)
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild all eleven tables in a fresh folder and report their row counts."""
-    return run_refresh(spark, folder, new_run_dir(spark, "full-refresh"))
+    """Rebuild all eleven tables, replacing the previous ones, and report their row counts."""
+    return run_refresh(spark, folder, table_root(spark, folder))
 
 
 # --- the seven gold reports (stored) ----------------------------------------------------------
 
 def _gold(spark: SparkSession, folder: str, report: str) -> DataFrame:
-    store = _store(spark, f"gold-{report.replace('_', '-')}")
+    store = tables(spark, folder)
     table = schemas.GOLD_TABLES[report]
     built = reports.GOLD_REPORTS[report](Layers.open(spark, folder).silver)
     write_counted(store, built, table, reports.GOLD_KEYS.get(report, ()))
@@ -499,3 +514,37 @@ def customer_api_fetch(spark: SparkSession, folder: str, transport=None,
     write_counted(store, answers.withColumnRenamed("requested_at", "fetched_at"),
                   "customer_api_pages")
     return store.read("customer_api_pages")
+
+
+# --- identity, conflicts, margins, restatements and lookup retries ------------------------------
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return C.identity_groups(open_raw(spark, folder).customer_pages)
+
+
+def customer_record_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = open_raw(spark, folder)
+    return C.record_conflicts(raw.customer_pages, raw.parallel_customer_pages)
+
+
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers.open(spark, folder)
+    return asof.product_margins(layers.silver, layers.raw.product_catalog)
+
+
+def monthly_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.monthly_revenue_restatements(open_raw(spark, folder).order_lines)
+
+
+def sales_per_weather_condition_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers.open(spark, folder)
+    return asof.sales_per_weather_condition_by_month(
+        layers.raw.order_lines, layers.customers, layers.raw.weather_observations)
+
+
+def weather_lookup_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the queue of failed lookups as table ``weather_lookup_retry_queue`` for the next run."""
+    layers, store = Layers.open(spark, folder), tables(spark, folder)
+    store.write(W.retry_queue(layers.customers, layers.raw.weather_responses),
+                "weather_lookup_retry_queue")
+    return store.read("weather_lookup_retry_queue")

@@ -44,6 +44,18 @@ class RawTables:
     def weather_responses(self) -> DataFrame:
         return self.read(schemas.WEATHER_RESPONSES)
 
+    @property
+    def parallel_customer_pages(self) -> DataFrame:
+        return self.read("parallel_customer_pages")
+
+    @property
+    def product_catalog(self) -> DataFrame:
+        return self.read("product_catalog")
+
+    @property
+    def weather_observations(self) -> DataFrame:
+        return self.read("weather_observations")
+
 
 def open_raw(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(spark, folder.rstrip("/"))
