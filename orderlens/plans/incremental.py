@@ -172,6 +172,9 @@ class IncrementalSilver:
         columns = sorted(order_lines.columns)
         arrived = (order_lines.withColumn("line_id", F.xxhash64(F.to_json(F.struct(*columns))))
                    .join(due.drop("total"), delivery))
+        fresh = arrived.where(F.col("seen") == 0)
+        if due.where(F.col("seen") > 0).isEmpty():
+            return fresh
         # Equal lines are numbered, so that of three copies two consumed ones leave one.
         copies = Window.partitionBy("line_id").orderBy(F.lit(1))
         grown = (arrived.where(F.col("seen") > 0).withColumn("copy", F.row_number().over(copies)))
@@ -179,7 +182,7 @@ class IncrementalSilver:
                 .agg(F.count(F.lit(1)).alias("used")))
         left = (grown.join(used, "line_id", "left")
                 .where(F.col("copy") > F.coalesce("used", F.lit(0))).drop("copy", "used"))
-        return arrived.where(F.col("seen") == 0).unionByName(left)
+        return fresh.unionByName(left)
 
     def _unseen(self, rows: DataFrame, key: str, log: BatchLog, run: int) -> DataFrame:
         """Rows whose unique id no earlier run has consumed; logs their ids."""
