@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     # Split a hot customer's partition also where a per-customer aggregate follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object with a repeated key keeps the key's last value instead of being rejected.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }

@@ -3,6 +3,9 @@
 A body is parsed once with ``try_parse_json`` (null when the text is not valid JSON); fields are
 then read with ``try_variant_get``. The JSON type of a value is read from ``schema_of_variant``,
 which tells an integer id apart from the text ``"12"`` or the number ``2.5``.
+
+A key repeated in one object keeps its last value (``ALLOW_REPEATED_KEYS``), as most JSON readers
+do, instead of making the whole body invalid.
 """
 
 from __future__ import annotations
@@ -11,6 +14,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ALLOW_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# From the end of the last match: whole strings, plain integers and everything between them, then
+# one number with a fraction or an exponent (or -0, or more than 19 digits) where a value ends.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,19}+(?![0-9.eE]))*+)'
+_NUMBER = (r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+           r"(?=[ \t\r\n]*+(?:[,}\]]|\z))")
+
+
+def numbers_as_text(body: Column) -> Column:
+    """A JSON text whose numbers are strings, so that ``1.50`` or ``1e2`` keep how they were sent.
+
+    Integers of up to 19 digits, which keep their text anyway, stay numbers. An invalid text stays
+    invalid.
+    """
+    return F.regexp_replace(body, _UP_TO_NUMBER + _NUMBER, '$1"$2"')
+
+
 def parse(c: str | Column) -> Column:
     """VARIANT of a JSON text; null when the text is null or not valid JSON."""
     return F.try_parse_json(F.col(c) if isinstance(c, str) else c)

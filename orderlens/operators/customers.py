@@ -31,7 +31,8 @@ def feed_records(customer_pages: DataFrame) -> DataFrame:
     """
     pages = (customer_pages
              .where(F.col("status") == 200)
-             .select("page_id", "fetched_at", J.parse("body").alias("doc"))
+             .select("page_id", "fetched_at",
+                     J.parse(J.numbers_as_text(F.col("body"))).alias("doc"))
              .where(J.is_array(F.col("doc"))))
     elements = pages.select("page_id", "fetched_at",
                             F.posexplode(J.array_elements(F.col("doc"))).alias("position", "e"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schemas
 from orderlens.config import join_path
+from orderlens.functions.json import ALLOW_REPEATED_KEYS
 
 
 @dataclass(frozen=True)
@@ -58,4 +59,7 @@ class RawTables:
 
 
 def open_raw(spark: SparkSession, folder: str) -> RawTables:
+    """The raw tables of ``folder``; the session then accepts JSON objects with repeated keys."""
+    for key, value in ALLOW_REPEATED_KEYS.items():
+        spark.conf.set(key, value)
     return RawTables(spark, folder.rstrip("/"))
