@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
@@ -50,16 +50,35 @@ def current_readings(weather_responses: DataFrame) -> DataFrame:
             .select("customer_id", *[F.col(f"r.{c}").alias(c) for c in schemas.WEATHER_COLUMNS]))
 
 
-def request_urls(customers: DataFrame, template: str = WEATHER_URL_TEMPLATE) -> DataFrame:
-    """One lookup request per distinct coordinate text pair of the current customer records."""
+def customer_readings(customers: DataFrame, answers: DataFrame) -> DataFrame:
+    """One reading per customer whose coordinate pair got a good answer.
+
+    ``answers`` holds one answer per distinct (lat, lon) pair, as text.
+    """
+    per_pair = readings(answers.select(
+        F.struct("lat", "lon").alias("customer_id"), "requested_at", "status", "body",
+        F.lit(None).cast("bigint").alias("request_id")))
+    known = customers.select(F.col("id").alias("at_customer"), F.struct(
+        F.col("address_geo_lat").alias("lat"), F.col("address_geo_lng").alias("lon"))
+        .alias("customer_id"))
+    return known.join(per_pair, "customer_id").select(
+        F.col("at_customer").alias("customer_id"), *schemas.WEATHER_COLUMNS)
+
+
+def lookup_url(lat: str, lon: str, template: str = WEATHER_URL_TEMPLATE) -> Column:
+    """The request URL for the coordinate texts in columns ``lat`` and ``lon``."""
     pre, rest = template.split("{lat}")
     mid, post = rest.split("{lon}")
+    return F.concat(F.lit(pre), F.col(lat), F.lit(mid), F.col(lon), F.lit(post))
+
+
+def request_urls(customers: DataFrame, template: str = WEATHER_URL_TEMPLATE) -> DataFrame:
+    """One lookup request per distinct coordinate text pair of the current customer records."""
     pairs = (customers.where(F.col("address_geo_lat").isNotNull()
                              & F.col("address_geo_lng").isNotNull())
              .groupBy(F.col("address_geo_lat").alias("lat"), F.col("address_geo_lng").alias("lon"))
              .agg(F.count(F.lit(1)).alias("n_customers")))
-    url = F.concat(F.lit(pre), F.col("lat"), F.lit(mid), F.col("lon"), F.lit(post))
-    return pairs.select("lat", "lon", url.alias("url"), "n_customers")
+    return pairs.select("lat", "lon", lookup_url("lat", "lon", template).alias("url"), "n_customers")
 
 
 def retry_queue(customers: DataFrame, weather_responses: DataFrame,

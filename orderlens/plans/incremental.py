@@ -81,6 +81,11 @@ class IncrementalOrderLoad:
         runs = self.loaded_files().select("batch_id").distinct()
         return log.read(schema).join(runs, "batch_id", "left_semi").drop("batch_id")
 
+    def appended(self) -> DataFrame:
+        """The good lines of every loaded file."""
+        return self._committed(self.rows, BRONZE_ORDER_SCHEMA).select(
+            F.col("source_file").alias("file_name"), "line_no", *schemas.ORDER_COLUMNS)
+
     def table(self) -> DataFrame:
         """The bronze order table: landed lines and every committed appended line."""
         landed = self.store.read("landed").select(*BRONZE_ORDER_SCHEMA.fieldNames())
@@ -209,7 +214,8 @@ class IncrementalSilver:
         self.lines.write(new_lines.select(
             "customer_id", "product_id", "order_id", "quantity",
             nan_to_null("price").alias("price"), iso_date("order_date").alias("order_date"),
-            "line_id", customer_bucket()), run, partition_by=("bucket",))
+            "line_id", customer_bucket()).hint("rebalance", "bucket"), run,
+            partition_by=("bucket",))
         records = C.flatten_records(C.feed_records(new_pages)).where(F.col("id").isNotNull())
         self.customers.write(U.best_per_key(records, "id", U.CUSTOMER_ORDER,
                                             schemas.CUSTOMER_COLUMNS), run)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.config import join_path, new_run_dir, shared_dir
+from orderlens.config import join_path, new_run_dir, shared_dir, stage
 from orderlens.operators import asof, baskets, facts, models, reports, responses, sketches
 from orderlens.operators import customers as C
 from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
 from orderlens.sources import csvfiles, http, sinks
+from orderlens.plans.incremental import IncrementalOrderLoad
 from orderlens.plans.layers import Layers
 from orderlens.sources.raw import open_raw
 from orderlens.plans.refresh import NoWeatherReadings, run_refresh, write_counted
@@ -320,14 +321,42 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 # --- order CSV drop files ---------------------------------------------------------------------
 
 def order_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Good lines of the drop files, appended to a bronze order table; rejects quarantined."""
-    csv_lines = Layers.open(spark, folder).raw.order_csv_lines
-    store = _store(spark, "order-file-ingest")
-    good = csvfiles.ingest(csv_lines)
-    write_counted(store, csvfiles.quarantine(csv_lines), "order_file_quarantine")
-    store.write(good.select(*schemas.ORDER_COLUMNS, F.col("file_name").alias("source_file"),
-                            "line_no"), schemas.BRONZE_ORDERS, "append")
-    return good
+    """Good lines of the drop files, appended to the bronze order table; rejects quarantined.
+
+    A ledger of file names keeps a rerun from loading a file again. Returns the good lines of all
+    files loaded so far.
+    """
+    load = IncrementalOrderLoad(spark, join_path(table_root(spark, folder), "order_files"))
+    raw = Layers.open(spark, folder).raw
+    load.start(raw.order_lines)
+    load.load(raw.order_csv_lines)
+    return load.appended()
+
+
+def order_csv_folder_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the order CSV files at and below ``folder`` into table ``bronze_orders`` under ``root``.
+
+    The good lines of all files replace the table; rejected ones go to ``order_file_quarantine``.
+    """
+    store = open_store(spark, root)
+    lines = csvfiles.number_lines(stage(csvfiles.read_lines(spark, folder), "csv-lines"))
+    classified = stage(csvfiles.classify_lines(lines), "csv-classified")
+    store.write(csvfiles.rejected(classified), "order_file_quarantine")
+    store.write(classified.where(F.col("status") == "good").select(*schemas.ORDER_COLUMNS),
+                schemas.BRONZE_ORDERS, keys=["customer_id"])
+    return store.read(schemas.BRONZE_ORDERS)
+
+
+def database_orders_import(spark: SparkSession, source: sinks.JdbcTarget, table: str, root: str,
+                           parts: int = 8, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Land an order table of a relational database as table ``bronze_orders`` under ``root``.
+
+    The table is read over ``parts`` connections, each taking a range of ``order_id``.
+    """
+    store = open_store(spark, root)
+    orders = source.read_in_parts(spark, table, "order_id", parts, bounds)
+    store.write(orders.select(*schemas.ORDER_COLUMNS), schemas.BRONZE_ORDERS, keys=["customer_id"])
+    return store.read(schemas.BRONZE_ORDERS)
 
 
 def order_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,42 +507,69 @@ def resume_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return run_refresh(spark, folder, refresh_root(spark, folder), resume=True)
 
 
-def weather_lookup_enrichment(spark: SparkSession, folder: str, transport=None,
-                              partitions: int = 4) -> DataFrame:
+def weather_lookup_enrichment(spark: SparkSession, folder: str,
+                              service: http.Service | None = None,
+                              max_age_hours: float = 24.0) -> DataFrame:
     """One weather request per distinct coordinate pair of the current customer records.
 
-    Answers already stored in the weather responses are reused by URL; the rest are fetched
-    (``transport``, default plain HTTP) and all answers are written once for landing.
+    Good answers that an earlier run stored less than ``max_age_hours`` ago are used again. All
+    raw answers, failures included, replace table ``weather_lookup_answers``.
     """
-    layers = Layers.open(spark, folder)
-    wanted = W.request_urls(layers.customers)
-    cache = layers.raw.weather_responses.select("url", "status", "body", "error", "requested_at")
-    answers = http.fetch_urls(wanted, transport or http.UrllibTransport(), partitions,
-                              cache=cache)
-    store = _store(spark, "weather-lookups")
-    write_counted(store, wanted.join(answers, "url"), "weather_lookup_responses")
-    return store.read("weather_lookup_responses")
+    store, name = tables(spark, folder), "weather_lookup_answers"
+    wanted = W.request_urls(Layers.open(spark, folder).customers)
+    earlier = store.read(name) if store.exists(name) else None
+    answers = http.fetch_urls(wanted, service or http.live_service(), earlier, max_age_hours)
+    store.write(stage(wanted.join(answers, "url"), "weather-lookups"), name)
+    return store.read(name)
+
+
+def weather_lookup_landing(spark: SparkSession, folder: str, service: http.Service | None = None,
+                           max_age_hours: float = 24.0) -> DataFrame:
+    """Look up the weather of all current customers and land the answers as ``bronze_weather``.
+
+    Customers at the same coordinates share one request and get a row each. If no lookup succeeds,
+    the job fails and the table stays as it was.
+    """
+    answers = weather_lookup_enrichment(spark, folder, service, max_age_hours)
+    landed = W.customer_readings(Layers.open(spark, folder).customers, answers)
+    if landed.isEmpty():
+        raise NoWeatherReadings("no weather lookup succeeded; nothing was overwritten")
+    store = tables(spark, folder)
+    write_counted(store, landed, schemas.BRONZE_WEATHER, ["customer_id"])
+    return store.read(schemas.BRONZE_WEATHER)
 
 
-def customer_api_fetch(spark: SparkSession, folder: str, transport=None,
-                       partitions: int = 4) -> DataFrame:
-    """Fetch the pages of the latest customer crawl and store each raw answer with status and time.
+def customer_api_fetch(spark: SparkSession, feeds: DataFrame, service: http.Service | None = None,
+                       pages_at_once: int = 16) -> DataFrame:
+    """Fetch all pages of the customer API and store each raw answer with its status and time.
 
-    The page URLs are those of the latest crawl in the saved pages; answers already saved are
-    reused, the rest are fetched with ``transport`` (default plain HTTP).
+    ``feeds`` has one row per feed, whose ``feed`` is a URL with ``{page}`` in place of the page
+    number, counted from 1. Each feed is read in groups of ``pages_at_once`` pages up to its end:
+    an empty page or a 404. A group with neither an end nor a good answer is an outage and raises
+    an error once the answers so far are stored.
     """
-    pages = Layers.open(spark, folder).raw.customer_pages
-    run = F.regexp_extract("url", r"[?&]run=([0-9]+)", 1).try_cast("int")
-    latest = pages.agg(F.max(run)).first()[0]
-    wanted = pages.where(run == latest).select("url").distinct()
-    cache = pages.select("url", "status", "body", F.lit(None).cast("string").alias("error"),
-                         F.col("fetched_at").alias("requested_at"))
-    answers = http.fetch_urls(wanted, transport or http.UrllibTransport(), partitions,
-                              cache=cache)
-    store = _store(spark, "customer-api")
-    write_counted(store, answers.withColumnRenamed("requested_at", "fetched_at"),
-                  "customer_api_pages")
-    return store.read("customer_api_pages")
+    service, store, first = service or http.live_service(), _store(spark, "customer-api"), 1
+    empty = (F.col("status") == 200) & F.col("body").rlike(r"^\s*\[\s*\]\s*$")
+    end = F.min(F.when(empty | (F.col("status") == 404), F.col("page")))
+    while True:
+        numbers = F.sequence(F.lit(first), F.lit(first + pages_at_once - 1))
+        pages = (feeds.select("feed", F.explode(numbers).alias("page"))
+                 .withColumn("url", F.replace("feed", F.lit("{page}"), F.col("page").cast("string"))))
+        answers = stage(pages.join(service(pages.select("url")), "url"), "customer-api-pages")
+        ends = stage(answers.groupBy("feed").agg(
+            end.alias("last"), F.count_if(F.col("status") == 200).alias("n_good")),
+            "customer-api-ends")
+        kept = answers.join(ends, "feed").where(F.col("last").isNull() |
+                                                (F.col("page") <= F.col("last")))
+        store.write(kept.select("feed", "page", "url", "status", "body", "error",
+                                F.col("requested_at").alias("fetched_at")),
+                    "customer_api_pages", "append")
+        feeds = ends.where(F.col("last").isNull())
+        if not feeds.where(F.col("n_good") == 0).isEmpty():
+            raise ConnectionError(f"no answer from page {first} on; earlier ones: {store.root}")
+        if feeds.isEmpty():
+            return store.read("customer_api_pages")
+        first += pages_at_once
 
 
 # --- identity, conflicts, margins, restatements and lookup retries ------------------------------

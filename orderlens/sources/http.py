@@ -1,8 +1,7 @@
 """HTTP lookups run inside Spark tasks, with their answers stored as rows.
 
 Requests are a DataFrame of URLs. Duplicate URLs are removed first (one request per distinct
-URL), URLs already answered in a response cache are taken from it with a join, and only the
-rest are fetched: the DataFrame is repartitioned to ``partitions`` tasks, which caps how many
+URL), fresh good answers of earlier runs are taken with a join, and only the rest are fetched: the DataFrame is repartitioned to ``partitions`` tasks, which caps how many
 requests run at once, and each task calls the transport with a timeout and bounded retries.
 Answers come back as (url, status, body, error, requested_at) rows — a transport failure is
 a row with a null status, not a failed job — and are written once, because a plan that
@@ -73,24 +72,35 @@ def fetcher(transport: Callable[[str, float], tuple[int, str]], policy: FetchPol
     return fetch
 
 
-def fetch_urls(requests: DataFrame, transport: Callable[[str, float], tuple[int, str]],
-               partitions: int = 4, policy: FetchPolicy = FetchPolicy(),
-               cache: DataFrame | None = None) -> DataFrame:
-    """Answers for the distinct URLs of ``requests``; cached answers are reused by URL.
+# A service answers a table of distinct URLs (column ``url``) with one RESPONSE_SCHEMA row each.
+Service = Callable[[DataFrame], DataFrame]
 
-    ``cache`` holds earlier answers (url, status, body, error, requested_at); its latest
-    answer per URL is used. The result must be written before it is used twice.
+
+def live_service(transport: Callable[[str, float], tuple[int, str]] = UrllibTransport(),
+                 partitions: int = 4, policy: FetchPolicy = FetchPolicy()) -> Service:
+    """The service behind ``transport``, asked by at most ``partitions`` tasks at once."""
+    def ask(urls: DataFrame) -> DataFrame:
+        return urls.repartition(partitions).mapInPandas(fetcher(transport, policy),
+                                                        RESPONSE_SCHEMA)
+    return ask
+
+
+def fetch_urls(requests: DataFrame, service: Service, earlier: DataFrame | None = None,
+               max_age_hours: float = 24.0) -> DataFrame:
+    """Answers for the distinct URLs of ``requests``, one request each.
+
+    ``earlier`` holds answers of former runs. Per URL the latest one with status 200 is used again
+    while it is younger than ``max_age_hours``; failed and older ones are requested anew. The
+    result must be written before it is used twice.
     """
     urls = requests.select("url").where(F.col("url").isNotNull()).distinct()
-    if cache is not None:
-        latest = (cache.groupBy("url")
-                  .agg(F.max_by(F.struct("status", "body", "error", "requested_at"),
-                                "requested_at").alias("r"))
-                  .select("url", "r.*"))
-        hits = urls.join(latest, "url")
-        misses = urls.join(latest.select("url"), "url", "left_anti")
-    else:
-        hits, misses = None, urls
-    fetched = misses.repartition(partitions).mapInPandas(fetcher(transport, policy),
-                                                         RESPONSE_SCHEMA)
-    return fetched if hits is None else hits.unionByName(fetched)
+    if earlier is None:
+        return service(urls)
+    age = F.unix_micros(F.current_timestamp()) - F.unix_micros(
+        F.convert_timezone(F.lit("UTC"), F.current_timezone(), "requested_at").cast("timestamp"))
+    answer = ["status", "body", "error", "requested_at"]
+    fresh = (earlier.where((F.col("status") == 200) & (age < max_age_hours * 3_600_000_000))
+             .groupBy("url").agg(F.max_by(F.struct(*answer), "requested_at").alias("r"))
+             .select("url", "r.*"))
+    missing = urls.join(fresh, "url", "left_anti")
+    return urls.join(fresh, "url").unionByName(service(missing))
