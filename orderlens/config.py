@@ -16,18 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Settings that results or plans rely on; opening the raw tables sets them in any session.
+REQUIRED_CONF = {
+    # A JSON object with a repeated key keeps the key's last value instead of being rejected.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot customer's partition also where a per-customer aggregate follows the join.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 # Settings the pipeline is planned for: adaptive execution re-plans joins from runtime sizes
 # (broadcast only when the measured side is small), splits skewed join partitions (a single
 # customer can hold a large share of the order lines) and coalesces small shuffle partitions.
 RECOMMENDED_CONF = {
+    **REQUIRED_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot customer's partition also where a per-customer aggregate follows the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object with a repeated key keeps the key's last value instead of being rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }

@@ -4,8 +4,8 @@ A body is parsed once with ``try_parse_json`` (null when the text is not valid J
 then read with ``try_variant_get``. The JSON type of a value is read from ``schema_of_variant``,
 which tells an integer id apart from the text ``"12"`` or the number ``2.5``.
 
-A key repeated in one object keeps its last value (``ALLOW_REPEATED_KEYS``), as most JSON readers
-do, instead of making the whole body invalid.
+A key repeated in one object keeps its last value, as most JSON readers do, instead of making the
+whole body invalid (see ``config.REQUIRED_CONF``).
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-ALLOW_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
 # From the end of the last match: whole strings, plain integers and everything between them, then
 # one number with a fraction or an exponent (or -0, or more than 19 digits) where a value ends.
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,19}+(?![0-9.eE]))*+)'

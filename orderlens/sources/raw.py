@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schemas
-from orderlens.config import join_path
-from orderlens.functions.json import ALLOW_REPEATED_KEYS
+from orderlens.config import REQUIRED_CONF, join_path
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ class RawTables:
 
 
 def open_raw(spark: SparkSession, folder: str) -> RawTables:
-    """The raw tables of ``folder``; the session then accepts JSON objects with repeated keys."""
-    for key, value in ALLOW_REPEATED_KEYS.items():
+    """The raw tables of ``folder``, with the session settings that jobs over them rely on."""
+    for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
     return RawTables(spark, folder.rstrip("/"))
