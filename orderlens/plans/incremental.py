@@ -256,11 +256,22 @@ class IncrementalSilver:
         self.ledger.write(fresh.agg(F.count(F.lit(1)).alias("new_lines")), run)
         return run
 
-    def table(self) -> DataFrame:
-        """The fact table as of the last finished run."""
-        last_change = (self._committed(self.changed, CHANGED_SCHEMA)
+    def changes(self, run: int) -> DataFrame:
+        """What a finished run did to the fact table: rows it added and rows it took away."""
+        changed = (self._committed(self.changed, CHANGED_SCHEMA)
+                   .where(F.col("batch_id") == run).select("customer_id"))
+        added = self._committed(self.segments, schemas.SILVER_SCHEMA).where(
+            F.col("batch_id") == run).select(*schemas.SILVER_COLUMNS, F.lit(True).alias("added"))
+        gone = self.table(run - 1).join(changed, "customer_id", "left_semi").select(
+            *schemas.SILVER_COLUMNS, F.lit(False).alias("added"))
+        return added.unionByName(gone)
+
+    def table(self, run: int | None = None) -> DataFrame:
+        """The fact table as of ``run``, by default the last finished one."""
+        known = F.lit(True) if run is None else F.col("batch_id") <= run
+        last_change = (self._committed(self.changed, CHANGED_SCHEMA).where(known)
                        .groupBy("customer_id").agg(F.max("batch_id").alias("_changed")))
-        rows = self._committed(self.segments, schemas.SILVER_SCHEMA)
+        rows = self._committed(self.segments, schemas.SILVER_SCHEMA).where(known)
         return (rows.join(last_change, "customer_id", "left")
                 .where(F.col("_changed").isNull() | (F.col("_changed") <= F.col("batch_id")))
                 .select(*schemas.SILVER_COLUMNS))
