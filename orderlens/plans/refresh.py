@@ -40,16 +40,14 @@ class NoWeatherReadings(RuntimeError):
 
 
 def input_fingerprint(layers: Layers) -> str:
-    """Fingerprint of the raw inputs: their file names, plus size and time for local files."""
+    """Fingerprint of the raw inputs: name, size and time of every file, wherever it is stored."""
     parts = []
     for name in (schemas.ORDER_LINES, schemas.CUSTOMER_PAGES, schemas.WEATHER_RESPONSES):
-        for path in sorted(layers.raw.read(name).inputFiles()):
-            local = local_path(path)
-            if local is not None and os.path.exists(local):
-                st = os.stat(local)
-                parts.append(f"{path}:{st.st_size}:{st.st_mtime_ns}")
-            else:
-                parts.append(path)
+        files = layers.raw.read(name).select(
+            "_metadata.file_path", "_metadata.file_size",
+            "_metadata.file_modification_time").distinct()
+        seal = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+        parts.append(str(tuple(files.agg(F.count(F.lit(1)), F.sum(seal)).first())))
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
 
