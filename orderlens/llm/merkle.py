@@ -1,9 +1,10 @@
 """Document fingerprints as Merkle trees, for equality tests and for finding edits.
 
-The leaves are the sentences of a paragraph (its words if the text is short), paragraphs are nodes
-above them, and sections of about eight paragraphs are nodes above those. Every node's hash covers
-all below it. Equal roots mean equal texts; where roots differ, only branches that differ need a
-closer look.
+The leaves are runs of about 16 characters of a paragraph, paragraphs are nodes above them, and
+sections of about eight paragraphs are nodes above those. Every node's hash covers all below it.
+Equal roots mean equal texts; where roots differ, only branches that differ need a closer look.
+A leaf ends where the characters before its end say so, in texts of any length and language, so an
+edit leaves the leaves around it as they are.
 
 A fingerprint is text: the root, then the sections, separated by ``|``; a section is its hash and
 its paragraphs, separated by ``/``; a paragraph is its hash and its leaves. Each leaf has 8 hex
@@ -12,37 +13,82 @@ digits of hash and 4 of length.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARAGRAPH = re.compile(r"[^\n]*\n+|[^\n]+")
-SENTENCE = re.compile(r".{1,160}?[.!?]+\s+|.{1,160}\S*\s*", re.DOTALL)  # long ones are cut
-WORD = re.compile(r"\S*\s+|\S+")
-SHORT_TEXT = 512      # up to this many code points, words are leaves
+WINDOW = 4            # characters that decide whether a leaf ends after them; a power of two
+LEAF_BITS = 4         # a leaf ends where so many bits of their hash are zero
+LONGEST = 256         # leaves that would be longer are cut
 SECTION_MASK = 7      # a paragraph whose hash has these bits zero ends a section
-LONGEST = 0xFFFF      # longer leaves count with this length
+FACTOR = 0x9E3779B1
+WEIGHTS = np.array([xxhash.xxh64_intdigest(str(i)) | 1 for i in range(LONGEST)], np.uint64)
+LEAF = np.dtype([("hash", ">u4"), ("size", ">u2")])
 
 
 def _hash(parts: str) -> str:
     return f"{xxhash.xxh64_intdigest(parts.encode('utf-8', 'replace')):016x}"
 
 
+def _ends(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of the leaves and of the paragraphs of a text that is not empty, by its code points.
+
+    A paragraph includes the line ends after it. Its leaves depend on nothing outside it, and
+    a character's repeats are not parted from each other, unless the leaf gets too long.
+    """
+    line_end = codes == 10
+    paragraphs = np.append(np.flatnonzero(line_end[:-1] & ~line_end[1:]) + 1, len(codes))
+    hashes, width = codes * np.uint32(FACTOR), 1
+    while width < WINDOW:
+        wider = hashes.copy()
+        wider[width:] += hashes[:-width] * np.uint32(pow(FACTOR, width, 1 << 32))
+        hashes, width = wider, 2 * width
+    last = hashes < 1 << (32 - LEAF_BITS)
+    last[1:] &= codes[1:] != codes[:-1]
+    last[:WINDOW - 1] = False
+    for i in range(WINDOW - 1):  # windows that begin before the paragraph
+        last[np.minimum(paragraphs + i, len(codes) - 1)] = False
+    last[paragraphs - 1] = True
+    leaves = np.flatnonzero(last) + 1
+    sizes = np.diff(leaves, prepend=0)
+    if sizes.max() > LONGEST:
+        cuts = [np.arange(end - size + LONGEST, end, LONGEST)
+                for end, size in zip(leaves, sizes, strict=True) if size > LONGEST]
+        leaves = np.sort(np.concatenate([leaves, *cuts]))
+    return leaves, paragraphs
+
+
+def _leaves(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash and length of every leaf; the hash weighs each code point by its place in the leaf."""
+    starts = np.append(0, ends[:-1])
+    sizes = ends - starts
+    places = np.arange(len(codes)) - np.repeat(starts, sizes)
+    leaves = np.empty(len(ends), LEAF)
+    leaves["hash"] = np.add.reduceat(codes * WEIGHTS[places], starts) >> np.uint64(32)
+    leaves["size"] = sizes
+    return leaves
+
+
 def merkle(text: str) -> str:
     """The fingerprint of a text. Section ends depend on the paragraph alone, so an edit leaves
     the sections around it as they are. An empty text has a root only."""
-    split = WORD if len(text) <= SHORT_TEXT else SENTENCE
-    sections, section = [], []
-    for paragraph in PARAGRAPH.findall(text):
-        leaves = [f"{xxhash.xxh32_intdigest(leaf.encode('utf-8', 'replace')):08x}"
-                  f"{min(len(leaf), LONGEST):04x}" for leaf in split.findall(paragraph)]
-        node = _hash(paragraph)
-        section.append(node + "".join(leaves))
+    if not text:
+        return _hash("")
+    data = text.encode("utf-32-le", "replace")
+    codes = np.frombuffer(data, np.uint32)
+    ends, paragraphs = _ends(codes)
+    counts = np.searchsorted(ends, paragraphs, "right").tolist()
+    leaves = _leaves(codes, ends).tobytes().hex()
+    sections, section, first, start = [], [], 0, 0
+    for end, count in zip(paragraphs.tolist(), counts, strict=True):
+        node = xxhash.xxh64_hexdigest(data[4 * start:4 * end])
+        section.append(node + leaves[12 * first:12 * count])
+        first, start = count, end
         if not int(node[-2:], 16) & SECTION_MASK:
             sections.append(section)
             section = []
@@ -60,24 +106,28 @@ def likeness(a: str, b: str) -> float:
     """
     if a[:16] == b[:16]:
         return 1.0
-    left, right, common = a.split("|")[1:], b.split("|")[1:], 0
-    total = sum(_length(p) for side in (left, right) for s in side for p in s.split("/")[1:])
-    for opened in (lambda s: s.split("/")[1:], lambda p: re.findall(".{12}", p[16:]), None):
-        known = Counter(left) & Counter(right)
-        common += 2 * sum(n * _length(node) for node, n in known.items())
-        if opened is None:
-            break
-        left, right = ([x for node in (Counter(side) - known).elements() for x in opened(node)]
-                       for side in (left, right))
+    left, right = a.split("|")[1:], b.split("|")[1:]
+    total = sum(int(_opened(p for s in side for p in s.split("/")[1:])["size"].sum())
+                for side in (left, right))
+    left, right = ([p for s in side for p in s.split("/")[1:]] for side in _differing(left, right))
+    left, right = (_opened(side) for side in _differing(left, right))
+    differing = int(left["size"].sum() + right["size"].sum())
+    (x, n), (y, m) = (np.unique(side["hash"].astype(np.int64) << 16 | side["size"], return_counts=True)
+                      for side in (left, right))
+    known, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    common = total - differing + 2 * int((np.minimum(n[i], m[j]) * (known & 0xFFFF)).sum())
     return common / total if total else 0.0
 
 
-def _length(node: str) -> int:
-    """Characters below a section, a paragraph or a leaf."""
-    if "/" in node:
-        return sum(_length(p) for p in node.split("/")[1:])
-    at = len(node) % 12 and 16
-    return sum(int(node[i + 8:i + 12], 16) for i in range(at, len(node), 12))
+def _differing(left: list[str], right: list[str]) -> tuple[list[str], list[str]]:
+    """Nodes of each side that have no equal on the other."""
+    a, b = Counter(left), Counter(right)
+    return list((a - b).elements()), list((b - a).elements())
+
+
+def _opened(paragraphs: Iterable[str]) -> np.ndarray:
+    """The leaves of paragraphs."""
+    return np.frombuffer(bytes.fromhex("".join(p[16:] for p in paragraphs)), LEAF)
 
 
 def fingerprint(text: Column | str) -> Column:

@@ -194,6 +194,13 @@ def test_merkle_likeness_locates_edits():
     assert merkle.likeness(merkle.merkle(""), merkle.merkle("")) == 1
 
 
+@pytest.mark.parametrize("length", [60, 515, 5000])
+def test_merkle_likeness_of_nearly_equal_texts_at_any_length(length):
+    text = " ".join(random.Random(3).choices(WORDS, k=length))[:length]
+    likeness = merkle.likeness(merkle.merkle(text), merkle.merkle(text[:-5]))
+    assert 1 - 60 / length < likeness < 1 and likeness > 0.5
+
+
 def test_new_shards_only_take_records(spark):
     docs = make_docs(spark, ["x"] * 600)
     rows = sharding.with_slots(docs.select(
