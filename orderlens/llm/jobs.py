@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.config import join_path, new_run_dir
+from orderlens.config import join_path, new_run_dir, stage
 from orderlens.llm import (
     decontaminate,
     packing,
@@ -74,8 +74,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document, or of each piece of a long one, in the training sequences."""
-    return packing.pack(table(spark, folder, "documents"), F.char_length("text"), SEQUENCE_CHARS)
+    """Place of every document, or of each piece of a long one, in the training sequences.
+
+    Near-duplicates never share a sequence. They are found by row number, so documents without an
+    id or with the same one are told apart.
+    """
+    rows = table(spark, folder, "documents").select(
+        F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("own_id"), "text",
+        "source", F.char_length("text").alias("size"))
+    found = simhash.near_duplicates(rows, carried=("own_id", "source", "size"))
+    docs = stage(found.select(F.col("own_id").alias("doc_id"), F.col("doc_id").alias("row"), "source",
+                              "size", "component_id"), "clusters")
+    return packing.pack(docs, F.col("size"), SEQUENCE_CHARS, cluster=F.col("component_id"),
+                        key="row").drop("row")
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A sequence holds few documents of one source and never two of one duplicate cluster, so that copies
 and one site's boilerplate are spread over many sequences. Documents are dealt into independent
-cells by a hash of their id; in each cell the longest go first, every one into the tightest open
+cells by a hash of their key; in each cell the longest go first, every one into the tightest open
 bin that has room and no conflict.
 """
 
@@ -59,45 +59,47 @@ class Bins:
 
 
 def pack(docs: DataFrame, length: Column, capacity: int, per_source: int = 4,
-         source: str = "source", cluster: Column | None = None) -> DataFrame:
-    """Places of all pieces: ``doc_id, part, start, length, sequence_id, position, offset``.
+         source: str = "source", cluster: Column | None = None, key: str = "doc_id") -> DataFrame:
+    """Places of all pieces: ``doc_id, part, start, length, sequence_id, position, offset``, and
+    ``key`` if that is another column than ``doc_id``.
 
     ``length`` is each document's length in the unit of ``capacity`` (null counts as 0).
     A document longer than ``capacity`` is cut: its full pieces fill sequences of their own and
     the rest is packed. At most ``per_source`` pieces in a sequence share a source. ``cluster`` says which documents are copies of each other; by default
     those whose text is equal but for case and white space. Documents without a source have no
-    source conflict. ``doc_id`` must be unique for the places to name one document each; rows
-    without an id are packed too. Every document has at least one piece, an empty one of length 0.
+    source conflict. ``key`` is a column of whole numbers that tells the rows apart; where ids may
+    repeat or be missing, number the rows first (``config.numbered``). Every document has at least one piece, an empty one of length 0.
     """
     size = F.coalesce(length.cast("long"), F.lit(0).cast("long"))
     if cluster is None:
         plain = F.lower(F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " ")))
         cluster = F.xxhash64(plain)
-    items = docs.select("doc_id", size.alias("size"), F.col(source).alias("source"),
-                        cluster.alias("cluster"))
+    items = docs.select(F.col(key).alias("key"), F.col("doc_id").alias("id"), size.alias("size"),
+                        F.col(source).alias("source"), cluster.alias("cluster"))
     full = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / capacity).cast("long")
     cells = max(1, docs.count() // CELL_ROWS)
     rest = items.select(
-        F.col("doc_id").alias("id"), full.alias("part"), "source", "cluster",
+        "key", "id", full.alias("part"), "source", "cluster",
         (F.col("size") - full * capacity).alias("length"),
-        F.pmod(F.xxhash64("doc_id", F.lit("cell")), F.lit(cells)).alias("cell"))
+        F.pmod(F.xxhash64("key", F.lit("cell")), F.lit(cells)).alias("cell"))
 
     def fill(table: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(_fill(table.to_pylist(), capacity, per_source), schema=pa.schema([
-            ("id", pa.int64()), ("part", pa.int64()), ("length", pa.int64()), ("bin", pa.string()),
-            ("position", pa.int32()), ("offset", pa.int64())]))
+            ("key", pa.int64()), ("id", pa.int64()), ("part", pa.int64()), ("length", pa.int64()),
+            ("bin", pa.string()), ("position", pa.int32()), ("offset", pa.int64())]))
 
     packed = rest.groupBy("cell").applyInArrow(
-        fill, "id long, part long, length long, bin string, position int, offset long")
+        fill, "key long, id long, part long, length long, bin string, position int, offset long")
     whole = (items.filter(F.col("size") > capacity)
-             .select(F.col("doc_id").alias("id"),
+             .select("key", "id",
                      F.explode(F.sequence(F.lit(0).cast("long"), full - 1)).alias("part"))
-             .select("id", "part", F.lit(capacity).cast("long").alias("length"),
-                     F.concat_ws("-", F.lit("whole"), "id", "part").alias("bin"),
+             .select("key", "id", "part", F.lit(capacity).cast("long").alias("length"),
+                     F.concat_ws("-", F.lit("whole"), "key", "part").alias("bin"),
                      F.lit(0).alias("position"), F.lit(0).cast("long").alias("offset")))
     return packed.unionByName(whole).select(
         F.col("id").alias("doc_id"), "part", (F.col("part") * capacity).alias("start"), "length",
-        F.col("bin").alias("sequence_id"), "position", "offset")
+        F.col("bin").alias("sequence_id"), "position", "offset",
+        *([] if key == "doc_id" else [F.col("key").alias(key)]))
 
 
 def _fill(rows: list[dict], capacity: int, per_source: int = 1) -> list[dict]:
@@ -106,7 +108,7 @@ def _fill(rows: list[dict], capacity: int, per_source: int = 1) -> list[dict]:
     copies: dict[int, int] = {}
     for row in rows:
         copies[row["cluster"]] = copies.get(row["cluster"], 0) + 1
-    rows.sort(key=lambda r: (-r["length"], r["id"] is None, r["id"] or 0, r["cluster"]))
+    rows.sort(key=lambda r: (-r["length"], r["id"] is None, r["id"] or 0, r["key"] or 0))
     out = []
     for row in rows:
         source = 0
@@ -116,15 +118,16 @@ def _fill(rows: list[dict], capacity: int, per_source: int = 1) -> list[dict]:
         if copies[row["cluster"]] > 1:
             cluster = 1 << clusters.setdefault(row["cluster"], len(clusters))
         number, position, offset = bins.place(row["length"], source, cluster)
-        out.append({"id": row["id"], "part": row["part"], "length": row["length"],
+        out.append({"key": row["key"], "id": row["id"], "part": row["part"], "length": row["length"],
                     "bin": f"{row['cell']}-{number}", "position": position, "offset": offset})
     return out
 
 
-def sequences(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``places`` with the text of every piece; lengths must be counted in code points."""
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("whole"))
+def sequences(docs: DataFrame, places: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``places`` with the text of every piece; lengths must be counted in code points. ``key`` is
+    the column that ``pack`` told the rows apart by."""
+    texts = docs.select(F.col(key).alias("whole key"), F.coalesce("text", F.lit("")).alias("whole"))
     piece = F.substring(F.col("whole"), (F.col("start") + 1).cast("int"),
                         F.col("length").cast("int"))
-    return places.join(texts, places["doc_id"].eqNullSafe(texts["doc_id"])).select(
+    return places.join(texts, places[key].eqNullSafe(texts["whole key"])).select(
         places["*"], piece.alias("text"))

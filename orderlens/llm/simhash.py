@@ -66,15 +66,16 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
     return prints(text)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3,
+                    carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` and the columns ``carried`` for every row of ``docs``.
 
     Documents are linked if their fingerprints differ in at most ``max_bits`` bits;
     ``component_id`` is the smallest ``doc_id`` that links reach, and ``fingerprint`` has 16
     lowercase hex digits. A null text counts as empty. A row without ``doc_id`` is linked like
     any other but never names a component, which is null if none of its rows has an id.
     """
-    prints = stage(docs.select("doc_id", fingerprint("text", shingle).alias("print")), "prints")
+    prints = stage(docs.select("doc_id", *carried, fingerprint("text", shingle).alias("print")), "prints")
     firsts = stage(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "firsts")
     classes = connected_components(links(firsts, max_bits)).withColumnRenamed("node", "print")
     joined = firsts.join(classes, "print", "left").select(
@@ -82,7 +83,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     smallest = joined.groupBy("class").agg(F.min("first").alias("component_id"))
     named = stage(joined.join(smallest, "class").select("print", "component_id"), "named")
     return prints.join(named, "print").select(
-        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", *carried)
 
 
 def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:

@@ -60,6 +60,15 @@ def test_stages_keep_the_columns(spark, folder, name, stage):
         assert kept.columns == docs.columns
 
 
+def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
+    words = [f"word{i}" for i in range(400)]
+    rows = [(i, " ".join([*words, f"end{i}"]), f"site{i}") for i in range(4)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    placed = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert len({r["sequence_id"] for r in placed}) == len(placed) == 4
+
+
 def test_conversations_with_nulls(spark):
     schema = "conv_id long, turn long, role string, text string, example string"
     rows = [(1, 0, None, None, "own"), (1, None, "assistant", "hi", "own"), (None, 0, "user", "q", "own"),
