@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.config import stage
+from orderlens.config import numbered, stage
 from orderlens.llm import decontaminate, packing, quality, simhash, toxicity
 from orderlens.llm.jobs import GOOD_QUALITY, SEQUENCE_CHARS, TOXIC, fold, table
 
+ROW = "row number"  # tells documents apart whose ids repeat or are missing
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it never learns from the held-out fold."""
@@ -54,8 +56,9 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences: one row per piece, with its text and place."""
-    places = packing.pack(docs, F.char_length("text"), SEQUENCE_CHARS)
-    return packing.sequences(docs, places)
+    rows = numbered(docs.select("doc_id", "text", "source"), ROW)
+    places = packing.pack(rows, F.char_length("text"), SEQUENCE_CHARS, key=ROW)
+    return packing.sequences(rows, places, key=ROW).drop(ROW)
 
 
 STAGES = [

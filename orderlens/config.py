@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -94,6 +95,11 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored, with a number for each row that no other row has, in the column ``name``."""
+    return stage(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join URI-style paths (``file:/``, ``hdfs://``, ``s3a://`` or plain)."""
     out = base.rstrip("/")

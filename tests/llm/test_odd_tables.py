@@ -3,6 +3,8 @@ named like its own results. All rows are made up for the test."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -55,11 +57,20 @@ def test_stages_keep_the_columns(spark, folder, name, stage):
     path, n = folder
     docs = jobs.table(spark, path, "documents")
     kept = stage(spark, docs, path)
-    assert len(kept.collect()) <= max(n, 0) + 10
     if name != "packing":
+        assert len(kept.collect()) <= n
         assert kept.columns == docs.columns
 
 
+def test_packed_texts_are_those_of_the_documents(spark, folder):
+    path, n = folder
+    packed = corpus_pipeline.pack_sequences(spark, jobs.table(spark, path, "documents"), path)
+    size = jobs.SEQUENCE_CHARS
+    pieces = Counter((r[0], start // size, (r[1] or "")[start:start + size])
+                     for r in ROWS[:n] for start in range(0, max(len(r[1] or ""), 1), size))
+    assert Counter((r["doc_id"], r["part"], r["text"]) for r in packed.collect()) == pieces
+
+
 def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
     words = [f"word{i}" for i in range(400)]
     rows = [(i, " ".join([*words, f"end{i}"]), f"site{i}") for i in range(4)]
