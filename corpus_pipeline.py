@@ -33,13 +33,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows without an id can't be told apart and all stay.
+    Of rows with the same id the first is kept, and one without an id only if no other has one.
     """
-    copies = (simhash.near_duplicates(docs).filter("doc_id <> component_id")
-              .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, ROW)
+    found = simhash.near_duplicates(
+        rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("own_id"), "text"),
+        carried=("own_id",))
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", F.col("doc_id").alias("row")))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

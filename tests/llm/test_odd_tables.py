@@ -71,6 +71,14 @@ def test_packed_texts_are_those_of_the_documents(spark, folder):
     assert Counter((r["doc_id"], r["part"], r["text"]) for r in packed.collect()) == pieces
 
 
+def test_one_document_of_each_group_of_copies_stays(spark):
+    same, other = "one text about a river and a lamp", "quite another text, on stones and bread"
+    rows = [(1, same), (1, same), (2, same), (2, other), (None, same), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, same), (2, other), (None, "no id")])
+
+
 def test_near_copies_do_not_share_a_sequence(spark, tmp_path):
     words = [f"word{i}" for i in range(400)]
     rows = [(i, " ".join([*words, f"end{i}"]), f"site{i}") for i in range(4)]
