@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import join_path, new_run_dir, stage
 from orderlens.llm import (
+    copies,
     decontaminate,
     packing,
     quality,
@@ -61,6 +62,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle=3, max_bits=3)
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts; white space does not count."""
+    return copies.exact_duplicates(table(spark, folder, "documents"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """What every document shares with the benchmark: words hit and items found."""
     found = decontaminate.with_leaks(table(spark, folder, "documents").select("doc_id", "text"),
