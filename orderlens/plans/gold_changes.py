@@ -8,6 +8,8 @@ changed leaves the old condition and joins the new one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from orderlens import schemas
 from orderlens.config import join_path, stage
 from orderlens.functions.columns import (MONEY_TYPE, line_amount, money, order_month, order_year)
 from orderlens.plans.incremental import IncrementalSilver
-from orderlens.sources.store import open_store
+from orderlens.sources.store import TableStore, open_store
 from orderlens.streaming.batches import BatchLog
 
 KEYS = {"customers": ["customer_id"], "products": ["product_id"],
@@ -110,14 +112,15 @@ class IncrementalGold:
 
     def stacked(self) -> DataFrame:
         """The rows of all seven stored tables under one set of columns."""
-        parts = []
-        for table in schemas.GOLD_TABLES.values():
-            df = self.store.read(table)
-            columns = {**KEY_TYPES, "quantity": "double", "total_sales": "double"}
-            parts.append(df.select(F.lit(table).alias("report"), *[
-                (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
-                for c, t in columns.items()]))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return stacked_reports(self.store)
+
+
+def stacked_reports(store: TableStore) -> DataFrame:
+    """The rows of the seven gold tables of a store under one set of columns."""
+    columns = {**KEY_TYPES, "quantity": "double", "total_sales": "double"}
+    parts = []
+    for table in schemas.GOLD_TABLES.values():
+        df = store.read(table)
+        parts.append(df.select(F.lit(table).alias("report"), *[
+            (F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]))
+    return reduce(DataFrame.unionByName, parts)

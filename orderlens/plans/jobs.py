@@ -7,54 +7,41 @@ return the lazy plan.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.config import join_path, new_run_dir, shared_dir, stage
+from orderlens.config import join_path, new_run_dir, stage
+from orderlens.functions import json as J
 from orderlens.operators import asof, baskets, facts, models, reports, responses, sketches
 from orderlens.operators import customers as C
 from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
 from orderlens.sources import csvfiles, http, sinks
 from orderlens.plans.incremental import IncrementalOrderLoad
-from orderlens.plans.layers import Layers
+from orderlens.plans.layers import Layers, table_root, tables
 from orderlens.sources.raw import open_raw
-from orderlens.plans.refresh import NoWeatherReadings, run_refresh, write_counted
-from orderlens.sources.store import TableStore, open_store
+from orderlens.plans.refresh import NoWeatherReadings, run_refresh
+from orderlens.sources.store import TableExists, open_store
 
 
 def _store(spark: SparkSession, purpose: str):
     return open_store(spark, new_run_dir(spark, purpose))
 
 
-def table_root(spark: SparkSession, folder: str) -> str:
-    """Where the named tables of one raw folder live: every run replaces the tables found there."""
-    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return join_path(shared_dir(spark), "orderlens-tables", tag)
-
-
-def tables(spark: SparkSession, folder: str) -> TableStore:
-    """The stored bronze, silver and gold tables of one raw folder."""
-    return open_store(spark, table_root(spark, folder))
-
-
 # --- bronze and silver ------------------------------------------------------------------------
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Land the customer pages as one flat current record per customer (key: id)."""
     store = tables(spark, folder)
-    write_counted(store, Layers.open(spark, folder).customers, schemas.BRONZE_CUSTOMERS, ["id"])
+    store.write(Layers.open(spark, folder).customers, schemas.BRONZE_CUSTOMERS, keys=["id"])
     return store.read(schemas.BRONZE_CUSTOMERS)
 
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Land the order lines unchanged, customer_id first."""
     store = tables(spark, folder)
-    write_counted(store, Layers.open(spark, folder).orders, schemas.BRONZE_ORDERS, ["customer_id"])
+    store.write(Layers.open(spark, folder).orders, schemas.BRONZE_ORDERS, keys=["customer_id"])
     return store.read(schemas.BRONZE_ORDERS)
 
 
@@ -64,15 +51,14 @@ def bronze_weather(spark: SparkSession, folder: str) -> DataFrame:
     if W.readings(layers.raw.weather_responses).limit(1).count() == 0:
         raise NoWeatherReadings("no weather lookup succeeded; nothing was overwritten")
     store = tables(spark, folder)
-    write_counted(store, layers.weather, schemas.BRONZE_WEATHER, ["customer_id"])
+    store.write(layers.weather, schemas.BRONZE_WEATHER, keys=["customer_id"])
     return store.read(schemas.BRONZE_WEATHER)
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the sales fact table (customer_id, product_id first)."""
     store = tables(spark, folder)
-    write_counted(store, Layers.open(spark, folder).silver, schemas.SILVER_SALES,
-                  ["customer_id", "product_id"])
+    Layers.open(spark, folder).store_silver()
     return store.read(schemas.SILVER_SALES)
 
 
@@ -87,7 +73,7 @@ def _gold(spark: SparkSession, folder: str, report: str) -> DataFrame:
     store = tables(spark, folder)
     table = schemas.GOLD_TABLES[report]
     built = reports.GOLD_REPORTS[report](Layers.open(spark, folder).silver)
-    write_counted(store, built, table, reports.GOLD_KEYS.get(report, ()))
+    store.write(built, table, keys=reports.GOLD_KEYS.get(report, ()))
     return reports.ordered(report, store.read(table))
 
 
@@ -278,7 +264,7 @@ def order_date_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Unparseable order dates with their problem; the affected lines go to a quarantine table."""
     lines = Layers.open(spark, folder).raw.order_lines
     store = _store(spark, "order-date-audit")
-    write_counted(store, Q.bad_date_lines(lines), "quarantine_order_dates")
+    store.write(Q.bad_date_lines(lines), "quarantine_order_dates")
     return Q.order_date_parse_audit(lines)
 
 
@@ -286,7 +272,7 @@ def order_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-by-rule counts; the failing lines with their rules go to a quarantine table."""
     lines = Layers.open(spark, folder).raw.order_lines
     store = _store(spark, "order-line-validation")
-    write_counted(store, Q.broken_rules(lines), "quarantine_order_lines")
+    store.write(Q.broken_rules(lines), "quarantine_order_lines")
     return Q.order_line_validation(lines)
 
 
@@ -362,7 +348,7 @@ def database_orders_import(spark: SparkSession, source: sinks.JdbcTarget, table:
 def order_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected non-empty data lines of the drop files, stored as a quarantine table."""
     store = _store(spark, "order-file-quarantine")
-    write_counted(store, csvfiles.quarantine(Layers.open(spark, folder).raw.order_csv_lines),
+    store.write(csvfiles.quarantine(Layers.open(spark, folder).raw.order_csv_lines),
                   "order_file_quarantine")
     return store.read("order_file_quarantine")
 
@@ -433,7 +419,7 @@ def table_write_modes(spark: SparkSession, folder: str) -> DataFrame:
     store.write(report, name, "append")
     try:
         store.write(report, name, "fail")
-    except AnalysisException:
+    except TableExists:
         pass
     else:
         raise RuntimeError("fail-if-exists mode wrote over an existing table")
@@ -495,11 +481,7 @@ def publish_gold_to_database(spark: SparkSession, folder: str,
 
 def refresh_root(spark: SparkSession, folder: str) -> str:
     """The stable table folder of refreshes of one raw folder (so a rerun can resume)."""
-    import hashlib
-
-    from orderlens.config import join_path, shared_dir
-    tag = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return join_path(shared_dir(spark), "orderlens-refresh", tag)
+    return join_path(table_root(spark, folder), "resumable")
 
 
 def resume_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -535,7 +517,7 @@ def weather_lookup_landing(spark: SparkSession, folder: str, service: http.Servi
     if landed.isEmpty():
         raise NoWeatherReadings("no weather lookup succeeded; nothing was overwritten")
     store = tables(spark, folder)
-    write_counted(store, landed, schemas.BRONZE_WEATHER, ["customer_id"])
+    store.write(landed, schemas.BRONZE_WEATHER, keys=["customer_id"])
     return store.read(schemas.BRONZE_WEATHER)
 
 
@@ -572,6 +554,36 @@ def customer_api_fetch(spark: SparkSession, feeds: DataFrame, service: http.Serv
         first += pages_at_once
 
 
+class NoCustomerPages(RuntimeError):
+    """No page of the customer API was answered, so no customer is known."""
+
+
+def customer_api_landing(spark: SparkSession, answers: DataFrame, root: str) -> DataFrame:
+    """Store the answers of the customer API and land them as table ``bronze_customers`` under ``root``.
+
+    ``answers`` has one row per page (``http.RESPONSE_SCHEMA``) and is evaluated once, so it may call
+    the API: ``http.read_answers(spark, urls)`` or ``http.fetch_urls(pages, service)``. All answers,
+    failures included, replace table ``customer_api_answers``.
+    """
+    open_store(spark, root).write(answers, "customer_api_answers")
+    return land_customer_answers(spark, root)
+
+
+def land_customer_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Land the stored answers of the customer API, without new requests.
+
+    A customer on several pages is taken from the last URL in order, wherever its answer came in time.
+    If no page was answered, the job fails and the table stays as it was.
+    """
+    store = open_store(spark, root)
+    pages = store.read("customer_api_answers").select(
+        F.col("url").alias("page_id"), F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "status", "body")
+    if pages.where((F.col("status") == 200) & J.is_array(J.parse("body"))).isEmpty():
+        raise NoCustomerPages("no page was answered; nothing was overwritten")
+    store.write(C.current_records(pages), schemas.BRONZE_CUSTOMERS, keys=["id"])
+    return store.read(schemas.BRONZE_CUSTOMERS)
+
+
 # --- identity, conflicts, margins, restatements and lookup retries ------------------------------
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:

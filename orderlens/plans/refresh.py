@@ -4,28 +4,26 @@ Order: bronze_customers, bronze_weather, bronze_orders, silver_sales, then the s
 from the *stored* silver table (written once, read back, so the join runs once). Row counts are
 observed while each table is written, so counting costs no extra pass.
 
-The run is resumable: after a table is committed, a progress record with its row count and the
-fingerprint of the raw inputs is written. A restarted run skips tables whose record matches the
-current inputs and whose commit marker is present, and rewrites every other table whole, so a
-half-written table is never taken for a finished one.
+The run is resumable: each finished table notes its row count and the fingerprint of the raw inputs.
+A restarted run skips tables whose note matches the current inputs and rewrites every other one.
+
+The last refresh can be undone: what the refresh before it had written stays, and ``undo_refresh``
+makes all eleven tables that again, without the raw data.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orderlens import schemas
-from orderlens.config import join_path, local_path
+from orderlens.config import join_path
 from orderlens.operators import facts, reports
 from orderlens.operators import weather as W
 from orderlens.plans.layers import Layers
+from orderlens.sources import records
 from orderlens.sources.store import TableStore, open_store
 
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -39,58 +37,6 @@ class NoWeatherReadings(RuntimeError):
     """No weather lookup succeeded, so every report would be empty."""
 
 
-def input_fingerprint(layers: Layers) -> str:
-    """Fingerprint of the raw inputs: name, size and time of every file, wherever it is stored."""
-    parts = []
-    for name in (schemas.ORDER_LINES, schemas.CUSTOMER_PAGES, schemas.WEATHER_RESPONSES):
-        files = layers.raw.read(name).select(
-            "_metadata.file_path", "_metadata.file_size",
-            "_metadata.file_modification_time").distinct()
-        seal = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
-        parts.append(str(tuple(files.agg(F.count(F.lit(1)), F.sum(seal)).first())))
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()
-
-
-def write_counted(store: TableStore, df: DataFrame, name: str, keys=()) -> int:
-    """Write ``df`` as table ``name`` (replace) and return its row count, observed in the write."""
-    obs = Observation(f"rows_{name}")
-    store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, "replace", keys)
-    return int(obs.get["rows"])
-
-
-class Progress:
-    """Per-table completion records stored beside the tables."""
-
-    def __init__(self, store: TableStore, fingerprint: str):
-        self.store = store
-        self.fingerprint = fingerprint
-        self.root = join_path(store.root, "_progress")
-
-    def _path(self, table: str) -> str:
-        return join_path(self.root, table)
-
-    def finished(self, table: str) -> int | None:
-        """Row count of ``table`` when it was finished from the current inputs, else None."""
-        if not self.store.exists(table):
-            return None
-        marker = join_path(self._path(table), "_SUCCESS")
-        local = local_path(marker)
-        if local is not None and not os.path.exists(local):
-            return None
-        try:
-            rows = self.store.spark.read.json(self._path(table)).collect()
-        except Exception:
-            return None
-        if len(rows) != 1 or rows[0]["fingerprint"] != self.fingerprint:
-            return None
-        return int(rows[0]["row_count"])
-
-    def record(self, table: str, row_count: int) -> None:
-        doc = json.dumps({"table": table, "row_count": row_count, "fingerprint": self.fingerprint})
-        (self.store.spark.createDataFrame([(doc,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(self._path(table)))
-
-
 def run_refresh(spark: SparkSession, raw_folder: str, store_root: str, resume: bool = False,
                 on_table_written: Callable[[str], None] | None = None) -> DataFrame:
     """Rebuild all eleven tables below ``store_root``; returns (table_name, row_count).
@@ -100,18 +46,18 @@ def run_refresh(spark: SparkSession, raw_folder: str, store_root: str, resume: b
     """
     layers = Layers.open(spark, raw_folder)
     store = open_store(spark, store_root)
-    progress = Progress(store, input_fingerprint(layers))
     counts: dict[str, int] = {}
 
     if W.readings(layers.raw.weather_responses).limit(1).count() == 0:
         raise NoWeatherReadings("no weather lookup succeeded; nothing was overwritten")
+    history = _start_refresh(store)
 
     def build(table: str, make: Callable[[], DataFrame], keys=()) -> None:
-        done = progress.finished(table) if resume else None
-        if done is None:
-            done = write_counted(store, make(), table, keys)
-            progress.record(table, done)
-        counts[table] = done
+        state = store.state(table) or {}
+        if resume and state.get("inputs") == layers.inputs:
+            counts[table] = state["rows"]
+        else:
+            counts[table] = store.write(make(), table, keys=keys, inputs=layers.inputs)
         if on_table_written is not None:
             on_table_written(table)
 
@@ -127,5 +73,41 @@ def run_refresh(spark: SparkSession, raw_folder: str, store_root: str, resume: b
         build(table, lambda report=report: reports.GOLD_REPORTS[report](
             store.read(schemas.SILVER_SALES)), reports.GOLD_KEYS.get(report, ()))
 
+    records.replace(spark, _history(store), {**history, "written": _states(store)})
     rows = [(table, counts[table]) for table in TABLE_ORDER]
     return spark.createDataFrame(rows, COUNT_SCHEMA)
+
+
+def _history(store: TableStore) -> str:
+    """Where the last refresh keeps what it wrote and what the one before it had written."""
+    return join_path(store.root, "refreshes")
+
+
+def _states(store: TableStore) -> dict[str, dict | None]:
+    return {table: store.state(table) for table in TABLE_ORDER}
+
+
+def _start_refresh(store: TableStore) -> dict:
+    """Note what to go back to. A refresh that stopped counts as the same one as its restart."""
+    last = records.current(store.spark, _history(store))
+    if last and last["written"] is None:
+        return last
+    history = {"before": last["written"] if last else _states(store), "written": None}
+    records.replace(store.spark, _history(store), history)
+    return history
+
+
+def undo_refresh(spark: SparkSession, store_root: str) -> TableStore:
+    """Make all eleven tables what the refresh before the last one had written.
+
+    Works for a refresh that stopped half-way too. Each table changes in one step, so it holds its
+    old or its new rows at any time; after a stop, call this again. Undoing twice changes nothing more.
+    """
+    store = open_store(spark, store_root)
+    last = records.current(spark, _history(store))
+    if last is None or None in last["before"].values():
+        raise LookupError(f"there is no earlier refresh in {store_root}")
+    for table, state in last["before"].items():
+        store.put_back(table, state)
+    records.replace(spark, _history(store), {**last, "written": last["before"]})
+    return store

@@ -1,22 +1,34 @@
-"""Stored layer tables: Parquet datasets below one root folder.
+"""Stored tables below one root folder, replaced in one step.
 
-A table is written whole with one of three modes (replace, append, fail-if-exists) and can be
-written "keyed": key columns first and rows clustered by the keys inside each file, so that
-min/max statistics let later scans skip row groups. A table counts as finished only when Spark's
-commit marker ``_SUCCESS`` is present, so a half-written table is never taken for a finished one.
+Every write goes to a new folder of Parquet files. Only when that is complete does the table's record
+(see ``records``) name it, so a run that stops while replacing a table leaves the old one readable, and
+readers never see a mixture. A table can be put back to an earlier state while the files are there.
+
+Files of earlier states stay, because a reader may still be busy with them; ``unused_folders`` lists
+those that no state in use names, for the storage's own clean-up.
+
+A table can be written "keyed": key columns first and rows clustered by the keys inside each file, so
+that min/max statistics let later scans skip row groups.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.config import join_path
+from orderlens.sources import records
 
-from pyspark.sql import DataFrame, SparkSession
+WRITE_MODES = ("replace", "append", "fail")
 
-from orderlens.config import join_path, local_path
 
-WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists",
-               "overwrite": "overwrite", "errorifexists": "errorifexists"}
+class TableExists(RuntimeError):
+    """A table was to be created that is there already."""
 
 
 def keyed(df: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -29,7 +41,7 @@ def keyed(df: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableStore:
-    """Named Parquet tables below ``root``."""
+    """Named Parquet tables below ``root``; one writer at a time for each table."""
 
     spark: SparkSession
     root: str
@@ -37,31 +49,56 @@ class TableStore:
     def path(self, name: str) -> str:
         return join_path(self.root, name)
 
+    def state(self, name: str) -> dict[str, Any] | None:
+        """What the table consists of now: its ``folders``, number of ``rows`` and notes; None if there is none."""
+        found = records.current(self.spark, join_path(self.path(name), "states"))
+        return found if found and found["folders"] else None
+
+    def put_back(self, name: str, state: dict[str, Any] | None) -> None:
+        """Make the table what it was in an earlier ``state``; None takes it away."""
+        if self.state(name) != state:
+            records.replace(self.spark, join_path(self.path(name), "states"), state or {"folders": []})
+
     def write(self, df: DataFrame, name: str, mode: str = "replace",
-              keys: list[str] | tuple[str, ...] = ()) -> str:
-        """Write ``df`` as table ``name``; ``mode`` is replace, append or fail."""
-        try:
-            spark_mode = WRITE_MODES[mode]
-        except KeyError:
-            raise ValueError(f"unknown write mode {mode!r}; use replace, append or fail") from None
-        path = self.path(name)
-        keyed(df, keys).write.mode(spark_mode).parquet(path)
-        return path
+              keys: list[str] | tuple[str, ...] = (), **notes: Any) -> int:
+        """Write ``df`` as table ``name``; returns the number of rows written.
+
+        ``replace`` makes the table hold these rows only, ``append`` adds them, and ``fail`` raises
+        ``TableExists`` if there is such a table. ``notes`` are kept with the table's state.
+        """
+        if mode not in WRITE_MODES:
+            raise ValueError(f"unknown write mode {mode!r}; use replace, append or fail")
+        before = self.state(name)
+        if before and mode == "fail":
+            raise TableExists(f"table {name} exists in {self.root}")
+        folder = f"data-{uuid.uuid4().hex}"
+        counted = Observation(f"rows of {name}")
+        keyed(df.observe(counted, F.count(F.lit(1)).alias("rows")), keys).write.parquet(
+            join_path(self.path(name), folder))
+        rows = int(counted.get["rows"])
+        kept = before if before and mode == "append" else {"folders": [], "rows": 0}
+        self.put_back(name, {"folders": [*kept["folders"], folder], "rows": kept["rows"] + rows, **notes})
+        return rows
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as it is now; later writes don't change the rows of this DataFrame."""
+        state = self.state(name)
+        if state is None:
+            raise LookupError(f"no table {name} in {self.root}")
+        return self.spark.read.parquet(*[join_path(self.path(name), f) for f in state["folders"]])
 
     def exists(self, name: str) -> bool:
-        """True when the table was written to the end (its commit marker is present)."""
-        marker = join_path(self.path(name), "_SUCCESS")
-        local = local_path(marker)
-        if local is not None:
-            return os.path.exists(local)
-        try:
-            self.spark.read.text(marker).limit(1).collect()
-            return True
-        except Exception:
-            return False
+        """True when the table was written to the end."""
+        return self.state(name) is not None
+
+    def unused_folders(self, name: str, in_use: Iterable[dict[str, Any] | None] = ()) -> list[str]:
+        """Data folders of the table that neither its current state nor those ``in_use`` name.
+
+        Among them may be one that a running job is still writing.
+        """
+        named = {f for state in [self.state(name), *in_use] if state for f in state["folders"]}
+        return [join_path(self.path(name), f) for f in records.names(self.spark, self.path(name))
+                if f.startswith("data-") and f not in named]
 
 
 def open_store(spark: SparkSession, root: str) -> TableStore:

@@ -84,3 +84,49 @@ def test_answers_land_for_every_customer_of_a_place(spark, customers):
     with pytest.raises(jobs.NoWeatherReadings):
         jobs.weather_lookup_landing(spark, customers, http.live_service(down, 2, QUICK), 0.0)
     assert jobs.tables(spark, customers).read(schemas.BRONZE_WEATHER).count() == 2
+
+
+def test_customer_pages_land_from_the_api(spark, tmp_path):
+    """Made-up pages: id 2 is on two of them, one fails and one is cut off."""
+    pages = {"p1": (200, '[{"id": 1, "name": "A"}, {"id": 2, "name": "old"}]'), "p2": (503, "busy"),
+             "p3": (200, '[{"id": 2, "name": "new"}, {"id": 2, "name": "newest"}, {"id": "3"}]'),
+             "p4": (200, '[{"id": 4'), "p5": (200, "[]")}
+    root = str(tmp_path)
+    answers = http.read_answers(spark, [*pages, "p1"], lambda url, timeout: pages[url], QUICK)
+    assert answers.rdd.getNumPartitions() == 5
+    landed = jobs.customer_api_landing(spark, answers, root)
+    assert landed.columns == ["id", *schemas.CUSTOMER_COLUMNS]
+    assert sorted((r["id"], r["name"]) for r in landed.collect()) == [(1, "A"), (2, "newest")]
+    stored = jobs.open_store(spark, root).read("customer_api_answers").collect()
+    assert {r["url"]: r["status"] for r in stored} == {u: a[0] for u, a in pages.items()}
+    assert jobs.land_customer_answers(spark, root).count() == 2
+    with pytest.raises(jobs.NoCustomerPages):
+        jobs.customer_api_landing(spark, http.read_answers(spark, ["p1"], down, QUICK), root)
+    assert jobs.open_store(spark, root).read(schemas.BRONZE_CUSTOMERS).count() == 2
+
+
+def test_requests_keep_to_the_allowed_rate(spark, tmp_path):
+    log = str(tmp_path)
+
+    def service(url: str, timeout: float) -> tuple[int, str]:
+        import pathlib
+        import time
+        import uuid
+        pathlib.Path(log, uuid.uuid4().hex).write_text(str(time.time()))
+        return (500 if url == "0" else 200), ""
+
+    policy = http.FetchPolicy(retries=2, backoff=0.0, per_second=10)
+    urls = spark.range(18).selectExpr("cast(id as string) url")
+    assert http.live_service(service, 2, policy)(urls).count() == 18
+    times = sorted(float(f.read_text()) for f in tmp_path.iterdir())
+    assert len(times) == 20  # one URL is asked for three times
+    assert max(sum(t <= x < t + 0.95 for x in times) for t in times) <= 10
+
+
+def test_retries_wait_as_long_as_the_service_asks(monkeypatch):
+    answers = iter([(429, "", "7"), (503, "", "Wed, 21 Oct 2015 07:28:00 GMT"), (429, "", "100000"), (200, "ok", None)])
+    waits = []
+    monkeypatch.setattr(http.time, "sleep", waits.append)
+    row = http.Fetcher(lambda url, timeout: next(answers), http.FetchPolicy(retries=3, backoff=1.0), 1).ask("u")
+    assert row[:4] == ("u", 200, "ok", None)
+    assert [w for w in waits if w] == [7.0, 2.0, 300.0]
