@@ -2,9 +2,9 @@
 
 ``write_tokens`` stores a corpus as a folder of two Parquet tables:
 
-- ``pages``: runs of documents in ascending ``doc_id`` order. A page has the documents' ids and
-  lengths, the position of its first token in the whole corpus, and its tokens in rANS blocks with
-  the coders' states and a checksum of each block's ids as checkpoints.
+- ``pages``: runs of documents in ascending ``doc_id`` order, from the first file to the last. A page
+  has the documents' ids and lengths, the position of its first token in the whole corpus, and its
+  tokens in rANS blocks with the coders' states and a checksum of each block's ids as checkpoints.
 - ``frequencies``: how often each token id occurs in the corpus, shared by all blocks.
 
 Pages don't depend on each other, so readers split the folder as they split any Parquet table.
@@ -35,11 +35,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     """Encode every text of ``docs``, append ``end_id`` to each and store all ids below ``path``.
 
     A null text is empty. Documents are stored in ascending ``doc_id`` order, those without an id
-    first. ``path`` must not exist yet.
+    first; the order of those with the same id, or without one, depends on their texts only. ``path``
+    must not exist yet.
     """
     spark = docs.sparkSession
-    rows = (docs.select("doc_id", "text").repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]
+    rows = (docs.select("doc_id", "text").repartitionByRange(*order)
+            .sortWithinPartitions(*order, "text")
             .withColumn("part", F.spark_partition_id()))
     ids = stage(rows.mapInArrow(_encoder(tokenizer_path, end_id), IDS), "token-ids")
     counts = (ids.select("ids").mapInArrow(_count, "id long, count long")
@@ -48,10 +50,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     table = _frequencies(spark, path)
     starts = ids.groupBy("part").agg(F.sum("tokens").alias("size")).selectExpr(
         "part", "sum(size) over (order by part) - size as part_start")
-    (ids.join(F.broadcast(starts), "part").withColumn("first_token", F.expr("part_start + before"))
-     .select("first_token", "tokens", "doc_ids", "lengths", "ids")
-     .mapInArrow(_packer(table), PAGES).write.option("compression", "uncompressed")
-     .parquet(join_path(path, "pages")))
+    pages = (ids.join(F.broadcast(starts), "part").withColumn("first_token", F.expr("part_start + before"))
+             .select("first_token", "tokens", "doc_ids", "lengths", "ids").mapInArrow(_packer(table), PAGES))
+    # Tasks read the stored ids in any order; each file gets an equal share of the tokens.
+    files, total = ids.agg(F.count_distinct("part"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    file = F.floor(F.col("first_token").cast("double") / max(total, 1) * files).cast("int")
+    (pages.repartitionById(max(files, 1), file).sortWithinPartitions("first_token")
+     .write.option("compression", "uncompressed").parquet(join_path(path, "pages")))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

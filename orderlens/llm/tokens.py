@@ -1,8 +1,9 @@
 """Token ids and token counts of whole texts, exactly as the tokenizer's own library gives them.
 
 Very long texts are encoded in overlapping chunks with offsets, and neighbouring chunks are joined
-at a boundary where both encodings agree on the tokens before and after it. If the overlap has no
-such boundary it is widened, up to the whole text.
+at a place that no token can cross, where both encodings agree on the tokens before and after it.
+The overlap reaches back to the last such place, and is widened if the encodings don't agree. A
+chunk is as long as its overlap at least, so a text without such places takes linear time too.
 
 Most of the other texts' words recur. Where the tokenizer never joins text across the start of
 white space, a word with the white space before it always has the same ids, so each distinct one
@@ -16,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ CHUNK_CHARS = 65_536   # texts up to this length are encoded whole
 OVERLAP_CHARS = 512    # first overlap of two chunks
 AGREE = 4              # tokens that both encodings share on either side of a joint
 REMEMBERED = 400_000   # words in each of two generations of the memory
+LONG_WORD = 64         # longer words, such as whole lines of Chinese, are not remembered
 BATCH_CHARS = 2 << 20  # text whose words are looked up at once
 
 WORD = re.compile(r"\s*\S+|\s+")
@@ -43,6 +46,8 @@ class TokenizerFile:
             import sentencepiece
 
             self.pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+            names = (self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size()))
+            self.together = {a + b for name in names for a, b in zip(name, name[1:])}
             self.library = None
             return
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -73,6 +78,8 @@ class TokenizerFile:
             known = self.words.__getitem__
             for i, words in split:
                 out[i] = b"".join(map(known, words))
+            for word in [w for _, words in split for w in words if len(w) > LONG_WORD]:
+                self.words.pop(word, None)
         return out
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
@@ -97,35 +104,61 @@ class TokenizerFile:
     def encode_long(self, text: str, chunk: int = CHUNK_CHARS,
                     overlap: int = OVERLAP_CHARS) -> bytes:
         """Ids of a long text from overlapping chunks."""
-        ids, starts, end = self._with_offsets(text, 0, min(chunk, len(text)))
+        end = min(chunk, len(text))
+        left = self._part(text, 0, end)
         done: list[np.ndarray] = []
         while end < len(text):
-            width = min(overlap, end)
+            begin = int(left.starts[left.joints[-1]]) if len(left.joints) else 0
+            width = overlap
             while True:
-                begin = end - width
-                next_end = min(len(text), end + chunk)
-                more = self._with_offsets(text, begin, next_end)
-                joint = _joint(text, (ids, starts), more[:2], begin, end)
+                begin = max(0, min(begin, end) - width)
+                next_end = min(len(text), end + max(chunk, end - begin))
+                right = self._part(text, begin, next_end)
+                joint = _joint(left, right, (begin + end) // 2)
                 if joint or begin == 0:
                     break
-                width = min(2 * width, end)
+                width *= 2
             if joint:
-                done.append(ids[:joint[0]])
-                ids, starts = more[0][joint[1]:], more[1][joint[1]:]
+                done.append(left.ids[:joint[0]])
+                left = right.after(joint[1])
             else:
-                done, (ids, starts) = [], more[:2]
-            end = more[2]
-        return np.concatenate([*done, ids]).astype("<u4").tobytes()
+                done, left = [], right
+            end = next_end
+        return np.concatenate([*done, left.ids]).astype("<u4").tobytes()
 
-    def _with_offsets(self, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Ids and first characters of the tokens of a part of the text, and the part's end."""
+    def _part(self, text: str, begin: int, end: int) -> Part:
+        """The tokens of a part of the text."""
+        part = text[begin:end]
         if self.library is None:
-            pieces = self.pieces.encode(text[begin:end], return_type="proto").pieces
-            ids, starts = [p.id for p in pieces], [p.begin for p in pieces]
+            pieces = self.pieces.encode(part, return_type="proto").pieces
+            # The library counts bytes.
+            first_bytes = (np.frombuffer(part.encode(), np.uint8) & 0xC0) != 0x80
+            places = np.append(np.cumsum(first_bytes) - 1, len(part))
+            ids, starts = [p.id for p in pieces], places[[p.begin for p in pieces]]
+            spaced = re.sub(r"\s", "\u2581", part)
+            parted = np.array([not {part[i - 1:i + 1], spaced[i - 1:i + 1]} & self.together
+                               for i in starts.tolist()], bool)
+            parted[1:] &= starts[1:] != starts[:-1]
         else:
-            found = self.library.encode(text[begin:end], add_special_tokens=False)
-            ids, starts = found.ids, [a for a, _ in found.offsets]
-        return np.array(ids, np.int64), np.array(starts, np.int64) + begin, end
+            found = self.library.encode(part, add_special_tokens=False)
+            ids, starts = found.ids, np.array([a for a, _ in found.offsets], np.int64)
+            words = np.array([-1 if w is None else w for w in found.word_ids], np.int64)
+            parted = np.diff(words, prepend=-1) != 0
+        joints = np.flatnonzero(parted)
+        joints = joints[(joints >= AGREE) & (joints <= len(ids) - AGREE)]
+        return Part(np.array(ids, np.int64), starts + begin, joints)
+
+
+class Part(NamedTuple):
+    """Tokens of a part of a text: their ids and first characters, and the numbers of those whose
+    start no token can cross, whatever comes before or after the part."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    joints: np.ndarray
+
+    def after(self, token: int) -> Part:
+        return Part(self.ids[token:], self.starts[token:], self.joints[self.joints >= token + AGREE] - token)
 
 
 def _splits_before_space(config: dict) -> bool:
@@ -139,17 +172,14 @@ def _splits_before_space(config: dict) -> bool:
                         for t in config.get("added_tokens", [])))
 
 
-def _joint(text: str, left, right, begin: int, end: int) -> tuple[int, int] | None:
-    """Token numbers in both encodings of a boundary in ``text[begin:end]`` where white space
-    begins or ends and ``AGREE`` tokens on either side are the same."""
-    common, a, b = np.intersect1d(left[1], right[1], return_indices=True)
-    middle = (begin + end) // 2
+def _joint(left: Part, right: Part, middle: int) -> tuple[int, int] | None:
+    """Token numbers in both parts of a joint of both, around which ``AGREE`` tokens on either side
+    are the same; the one nearest to ``middle``."""
+    common, a, b = np.intersect1d(left.starts[left.joints], right.starts[right.joints], return_indices=True)
     for i in np.argsort(np.abs(common - middle), kind="stable"):
-        at, x, y = common[i], a[i], b[i]
-        if (begin < at < end and text[at].isspace() != text[at - 1].isspace()
-                and min(x, y) >= AGREE and len(left[0]) - x >= AGREE and len(right[0]) - y >= AGREE
-                and (left[0][x - AGREE:x + AGREE] == right[0][y - AGREE:y + AGREE]).all()
-                and (left[1][x - AGREE:x + AGREE] == right[1][y - AGREE:y + AGREE]).all()):
+        x, y = left.joints[a[i]], right.joints[b[i]]
+        if all((mine[x - AGREE:x + AGREE] == other[y - AGREE:y + AGREE]).all()
+               for mine, other in ((left.ids, right.ids), (left.starts, right.starts))):
             return int(x), int(y)
     return None
 

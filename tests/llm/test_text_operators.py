@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -169,13 +170,51 @@ def test_tokens_match_the_library(spark, tmp_path):
         start += len(ids)
 
 
+def test_token_files_follow_the_order_of_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokenfiles, "PAGE_TOKENS", 50)
+    texts = random_texts(10, 200) + ["long text " * 3000]
+    docs = make_docs(spark, texts).repartition(6)
+    docs = docs.unionByName(docs.filter("doc_id < 40").withColumn("doc_id", F.lit(None).cast("long")))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenfiles.write_tokens(docs, str(tmp_path / "files"), path)
+    start, last = 0, -1
+    for file in sorted((tmp_path / "files/pages").glob("*.parquet")):
+        for page in pq.read_table(file).to_pylist():
+            assert page["first_token"] == start
+            start += page["tokens"]
+    for row in tokenfiles.read_tokens(spark, str(tmp_path / "files")).orderBy("start").collect():
+        doc_id = -1 if row["doc_id"] is None else row["doc_id"]
+        assert doc_id in (last, last + 1)
+        last = doc_id
+    assert last == len(texts) - 1
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_long_texts_are_joined_exactly(name):
     own = tokens.TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    for text in [*random_texts(6, 10, 400), "no-spaces" * 60, "  \n " * 90]:
+    rng = random.Random(9)
+    signs = "".join(rng.choice("。、!" if i % 40 == 0 else "河灯石头蓝准备好的") for i in range(3000))
+    special = " ".join(rng.choices(["<|endoftext|>", "it's", "  x\n\n", "été,"], k=600))
+    for text in [*random_texts(6, 10, 400), "no-spaces" * 60, "  \n " * 90, signs, special, "灯" * 2000]:
         assert own.encode_long(text, chunk=200, overlap=16) == own._library_ids([text])[0]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_text_without_spaces_is_encoded_a_few_times_at_most(name, monkeypatch):
+    own = tokens.TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    sizes, part = [], own._part
+    monkeypatch.setattr(own, "_part", lambda text, a, b: sizes.append(b - a) or part(text, a, b))
+    own.encode_long("河灯石头蓝" * 8000, chunk=500, overlap=16)
+    assert sum(sizes) < 3 * 40_000
+
+
+def test_only_short_words_are_remembered():
+    own = tokens.TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "灯" * 500 + " short " + "灯" * 500
+    assert own.encode([text, text]) == own._library_ids([text, text])
+    assert max(map(len, own.words)) <= tokens.LONG_WORD
+
+
 def test_rans_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, rans.BLOCK, 3 * rans.BLOCK + 17):
