@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +132,68 @@ def _opened(paragraphs: Iterable[str]) -> np.ndarray:
     return np.frombuffer(bytes.fromhex("".join(p[16:] for p in paragraphs)), LEAF)
 
 
+def edits(a: str, b: str) -> list[tuple[int, int, int, int]]:
+    """Where two texts differ, by their fingerprints: the ranges ``start, end`` in the first text and
+    ``start, end`` in the second, in code points and in order.
+
+    Only branches that differ are opened: first the differing sections, in them the differing
+    paragraphs, and in those the differing leaves, so a range reaches to the ends of its leaves.
+    """
+    ranges = []
+    if a[:16] == b[:16]:
+        return ranges
+    left, right = ([_Paragraphs(s) for s in text.split("|")[1:]] for text in (a, b))
+    for sections, at, others, other_at in _changes(left, right, 0, 0):
+        paragraphs, other_paragraphs = ([_Leaves(p) for s in side for p in s.paragraphs]
+                                        for side in (sections, others))
+        for mine, start, theirs, other_start in _changes(paragraphs, other_paragraphs, at, other_at):
+            leaves, other_leaves = ([_Leaf(*leaf) for p in side for leaf in p.leaves.tolist()] for side in (mine, theirs))
+            for gone, first, new, other_first in _changes(leaves, other_leaves, start, other_start):
+                found = (first, first + sum(x.size for x in gone), other_first, other_first + sum(x.size for x in new))
+                if ranges and ranges[-1][1::2] == found[::2]:
+                    found = (ranges[-1][0], found[1], ranges.pop()[2], found[3])
+                ranges.append(found)
+    return ranges
+
+
+class _Leaf(NamedTuple):
+    node: int
+    size: int
+
+
+class _Leaves:
+    """A paragraph: its hash, its leaves and their length."""
+
+    def __init__(self, paragraph: str):
+        self.node, self.leaves = paragraph[:16], _opened([paragraph])
+
+    @property
+    def size(self) -> int:
+        return int(self.leaves["size"].sum())
+
+
+class _Paragraphs:
+    """A section: its hash, its paragraphs and their length."""
+
+    def __init__(self, section: str):
+        self.node, *self.paragraphs = section.split("/")
+
+    @property
+    def size(self) -> int:
+        return int(_opened(self.paragraphs)["size"].sum())
+
+
+def _changes(left: list, right: list, at: int, other_at: int) -> Iterator[tuple[list, int, list, int]]:
+    """Runs of nodes that differ, each with the place in its text where it starts. In long lists very
+    common nodes are only matched beside others, which keeps the time in proportion."""
+    same = SequenceMatcher(None, [x.node for x in left], [x.node for x in right])
+    for kind, i, j, k, m in same.get_opcodes():
+        if kind != "equal":
+            yield left[i:j], at, right[k:m], other_at
+        at += sum(x.size for x in left[i:j])
+        other_at += sum(x.size for x in right[k:m])
+
+
 def fingerprint(text: Column | str) -> Column:
     """The Merkle fingerprint of a text column; null counts as empty."""
 
@@ -141,6 +205,21 @@ def fingerprint(text: Column | str) -> Column:
     return prints(text)
 
 
+def edited_ranges(fingerprint: Column | str, other: Column | str) -> Column:
+    """``edits`` of two columns of fingerprints, as an array of structs; null if either is null."""
+    kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "end", "other_start", "other_end")]))
+
+    @F.arrow_udf("array<struct<start: long, end: long, other_start: long, other_end: long>>")
+    def ranges(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pairs in batches:
+            found = [None if None in pair else [dict(zip(("start", "end", "other_start", "other_end"), r, strict=True))
+                                                for r in edits(*pair)]
+                     for pair in zip(*(side.to_pylist() for side in pairs), strict=True)]
+            yield pa.array(found, kind)
+
+    return ranges(fingerprint, other)
+
+
 def compared(text: Column | str, *others: Column | str) -> Column:
     """Fingerprints of several texts and how alike the first is to each other one.
 

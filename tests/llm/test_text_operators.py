@@ -224,7 +224,7 @@ def test_rans_round_trip():
         assert (rans.decode(states, words, counts, n, table) == ids).all()
 
 
-def test_merkle_likeness_locates_edits():
+def test_merkle_likeness_is_a_share():
     text = "\n".join(random_texts(7, 40))
     edited = text.replace("\n", "\nnew words. ", 1)
     assert merkle.merkle(text) == merkle.merkle(text) != merkle.merkle(edited)
@@ -233,6 +233,26 @@ def test_merkle_likeness_locates_edits():
     assert merkle.likeness(merkle.merkle(""), merkle.merkle("")) == 1
 
 
+def test_edits_are_located(spark):
+    """Copying everything outside the ranges and taking the rest from the edited text gives it back."""
+    text = "\n".join(random_texts(7, 60))
+    at = len(text) // 2
+    cases = [text, text[:at] + "new words" + text[at:], text[:at] + text[at + 40:], text[100:] + " end", "",
+             text[:at] + "X" + text[at + 1:-30] + "Y" + text[-30:], "nothing alike"]
+    for edited in cases:
+        ranges, made, last = merkle.edits(merkle.merkle(text), merkle.merkle(edited)), "", 0
+        for start, end, other_start, other_end in ranges:
+            made += text[last:start] + edited[other_start:other_end]
+            last = end
+        assert made + text[last:] == edited
+    (start, end, *_), = merkle.edits(merkle.merkle(text), merkle.merkle(cases[1]))
+    assert start <= at <= end < start + 3 * merkle.LONGEST
+    docs = spark.createDataFrame([(text, cases[1]), (text, text), (None, text)], "a string, b string")
+    rows = docs.select(merkle.fingerprint("a").alias("a"), merkle.fingerprint("b").alias("b")).select(
+        merkle.edited_ranges("a", "b").alias("r")).collect()
+    assert rows[0]["r"][0]["start"] == start and rows[1]["r"] == [] and len(rows[2]["r"]) == 1
+
+
 @pytest.mark.parametrize("length", [60, 515, 5000])
 def test_merkle_likeness_of_nearly_equal_texts_at_any_length(length):
     text = " ".join(random.Random(3).choices(WORDS, k=length))[:length]
