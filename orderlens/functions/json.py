@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# From the end of the last match: whole strings, plain integers and everything between them, then
-# one number with a fraction or an exponent (or -0, or more than 19 digits) where a value ends.
-_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?[0-9]{1,19}+(?![0-9.eE]))*+)'
+# From the end of the last match: whole strings, plain numbers and everything between them, then one
+# other number where a value ends.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|%s(?![0-9.eE]))*+)'
 _NUMBER = (r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
            r"(?=[ \t\r\n]*+(?:[,}\]]|\z))")
 
@@ -27,7 +27,14 @@ def numbers_as_text(body: Column) -> Column:
     Integers of up to 19 digits, which keep their text anyway, stay numbers. An invalid text stays
     invalid.
     """
-    return F.regexp_replace(body, _UP_TO_NUMBER + _NUMBER, '$1"$2"')
+    return F.regexp_replace(body, _UP_TO_NUMBER % "(?!-0)-?[0-9]{1,19}+" + _NUMBER, '$1"$2"')
+
+
+def types_only(body: Column) -> Column:
+    """A JSON text with the same fields and types, in which ``schema_of_variant`` tells all numbers with a
+    fraction or an exponent (DOUBLE) from integers (BIGINT), such as ``2.0`` from ``2``."""
+    fractions = F.regexp_replace(body, _UP_TO_NUMBER % "-?[0-9]++" + _NUMBER, "$1-0.5e0")
+    return F.regexp_replace(fractions, _UP_TO_NUMBER % "-?[0-9.e]{1,18}+" + _NUMBER, "$1-1")
 
 
 def parse(c: str | Column) -> Column:

@@ -2,19 +2,21 @@
 
 * ``flatten`` walks a DataFrame schema and selects every leaf under a dotted path; arrays stay
   whole. ``normalize_names`` turns dots into underscores and refuses names that collide.
-* ``infer_json_schema`` discovers the schema of a column of JSON objects with Spark's own JSON
-  inference (integers as BIGINT, any fraction or exponent as DOUBLE, unknown fields kept).
-* ``field_types`` lists every field path of every JSON object with its JSON type, walking the
-  objects level by level with VARIANT maps; the walk stops when a level holds no object.
+* ``merged_schema`` merges the schemas of all JSON objects of a column inside one aggregation
+  (integers as BIGINT, any fraction or exponent as DOUBLE, unknown fields kept).
+* ``field_types`` counts every field path and JSON type. Objects with the same fields and types have
+  the same shape, so each text is parsed once and only distinct shapes are walked.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.config import join_path, new_run_dir
 from orderlens.functions import json as J
 
 
@@ -71,66 +73,79 @@ def flatten(df: DataFrame, keep: list[str] = (), order: list[str] = ()) -> DataF
                      *[_getter(by_name[n]).alias(n) for n in ranked])
 
 
-def infer_json_schema(df: DataFrame, column: str, scratch: str | None = None) -> T.StructType:
-    """Schema of a column of JSON objects, inferred by Spark's JSON reader over all rows.
+SHAPE_TYPES = {"STRING": T.StringType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(),
+               "BOOLEAN": T.BooleanType(), "VOID": T.NullType(), "VARIANT": T.VariantType()}
+JSON_TYPES = {T.StringType(): "string", T.LongType(): "integer", T.DoubleType(): "number",
+              T.BooleanType(): "boolean", T.NullType(): "null"}
 
-    The texts are written once as JSON lines below ``scratch`` (a fresh folder in the shared
-    checkpoint folder by default) and read back with full-pass inference. Line breaks between
-    tokens are replaced by spaces; inside JSON strings they are always escaped.
-    """
-    spark = df.sparkSession
-    folder = scratch or join_path(new_run_dir(spark, "json-schema"), "texts")
-    (df.select(F.regexp_replace(F.col(column), r"[\r\n]+", " ").alias("value"))
-     .where(F.col("value").isNotNull()).write.mode("overwrite").text(folder))
-    return spark.read.option("samplingRatio", 1.0).json(folder).schema
 
+def shape(doc: Column) -> Column:
+    """Fields and types of a value from ``J.parse(J.types_only(body))``, as text; see ``read_shape``."""
+    return F.schema_of_variant(doc)
 
-JSON_TYPE_OF_KIND = {"OBJECT": "object", "ARRAY": "array", "STRING": "string",
-                     "BOOLEAN": "boolean", "VOID": "null", "BIGINT": "integer",
-                     "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
-                     "DOUBLE": "number", "FLOAT": "number"}
-INTEGER_TEXT = r"^-?[0-9]+$"
 
+def read_shape(text: str) -> T.DataType:
+    """The type that a shape such as ``OBJECT<id: BIGINT, `a.b`: ARRAY<VOID>>`` describes."""
+    words = re.finditer(r"`((?:[^`]|``)*)`|([<>:,])|[A-Za-z0-9_]+", text)
+    return _read_type(words)
 
-def _json_type(value: Column, text: Column) -> Column:
-    """JSON type of a VARIANT value; numbers are told apart by their JSON text."""
-    kind = J.variant_kind(value)
-    mapping = F.create_map(*[x for k, v in JSON_TYPE_OF_KIND.items() for x in (F.lit(k), F.lit(v))])
-    number = F.when(text.rlike(INTEGER_TEXT), "integer").otherwise("number")
-    return (F.when(kind == "DECIMAL", number)
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"), number)
-            .otherwise(F.element_at(mapping, kind)))
 
+def _read_type(words: Iterator[re.Match]) -> T.DataType:
+    kind = next(words)[0]
+    if kind in SHAPE_TYPES:
+        return SHAPE_TYPES[kind]
+    next(words)  # <
+    if kind == "ARRAY":
+        element = _read_type(words)
+        next(words)
+        return T.ArrayType(element)
+    fields = []
+    while (name := next(words))[0] != ">":
+        if name[0] == ",":
+            name = next(words)
+        next(words)  # :
+        own_name = name[0] if name[1] is None else name[1].replace("``", "`")
+        fields.append(T.StructField(own_name, _read_type(words)))
+    return T.StructType(fields)
 
-def field_types(records: DataFrame, doc: str = "doc", text: str = "text",
-                record_id: str = "record_id") -> DataFrame:
-    """(record_id, field_path, json_type) for every field path of every JSON object record.
 
-    ``doc`` is the record as VARIANT and ``text`` its JSON text. Objects are walked, arrays are
-    leaves, nested objects are reported too. Each level is one explode of the objects found at
-    the level above; a level without objects ends the walk.
+def merged_schema(df: DataFrame, column: str) -> T.StructType:
+    """One schema for all JSON objects of a text column, whatever fields each of them has.
+
+    Fields whose values have types that don't fit together, or are all null, are STRING.
     """
-    level = records.select(record_id, F.lit(None).cast("string").alias("prefix"),
-                           F.col(doc).alias("v"), F.col(text).alias("t"))
-    found = []
-    while True:
-        entries = level.select(
-            record_id, "prefix",
-            F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("k", "cv"),
-            F.from_json(F.col("t"), "map<string,string>").alias("texts"))
-        child = entries.select(
-            record_id,
-            F.when(F.col("prefix").isNull(), F.col("k"))
-            .otherwise(F.concat_ws(".", F.col("prefix"), F.col("k"))).alias("field_path"),
-            F.col("cv"), F.element_at(F.col("texts"), F.col("k")).alias("ct"))
-        child = child.withColumn("json_type", _json_type(F.col("cv"), F.col("ct")))
-        found.append(child.select(record_id, "field_path", "json_type"))
-        objects = child.where(F.col("json_type") == "object")
-        if objects.limit(1).count() == 0:
-            break
-        level = objects.select(record_id, F.col("field_path").alias("prefix"),
-                               F.col("cv").alias("v"), F.col("ct").alias("t"))
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+    body = J.parse(J.types_only(F.col(column)))
+    merged = read_shape(df.where(J.is_object(body)).agg(F.schema_of_variant_agg(body)).first()[0])
+    return _known_types(merged) if isinstance(merged, T.StructType) else T.StructType()
+
+
+def _known_types(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _known_types(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_known_types(kind.elementType))
+    return T.StringType() if isinstance(kind, (T.NullType, T.VariantType)) else kind
+
+
+def shape_fields(text: str) -> list[tuple[str, str]]:
+    """Every field path of an object's shape with its JSON type. Objects are walked and listed too;
+    arrays are not walked."""
+    def walk(kind: T.StructType, prefix: str) -> Iterator[tuple[str, str]]:
+        for field in kind.fields:
+            inner = field.dataType
+            if isinstance(inner, T.StructType):
+                yield prefix + field.name, "object"
+                yield from walk(inner, f"{prefix}{field.name}.")
+            else:
+                yield prefix + field.name, JSON_TYPES.get(inner, "array")
+    return list(walk(read_shape(text), ""))
+
+
+def field_types(objects: DataFrame, doc: str = "doc") -> DataFrame:
+    """(field_path, json_type, n_records) over the JSON objects ``doc``, which are parsed from
+    ``J.types_only`` texts. A path counts once for each record that has it with that type."""
+    fields = F.udf(shape_fields, "array<struct<field_path: string, json_type: string>>")
+    shapes = objects.groupBy(shape(F.col(doc)).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
+    # Two different paths of one object may read the same: {"a.b": 1, "a": {"b": 1}}.
+    return (shapes.select("n", F.explode(F.array_distinct(fields("shape"))).alias("field")).select("n", "field.*")
+            .groupBy("field_path", "json_type").agg(F.sum("n").alias("n_records")))

@@ -18,17 +18,15 @@ WEATHER_FLAT_ORDER = [
 ]
 
 
-def flatten_weather_responses(weather_responses: DataFrame, scratch: str | None = None
-                              ) -> DataFrame:
+def flatten_weather_responses(weather_responses: DataFrame) -> DataFrame:
     """Every ok weather answer flattened to one column per discovered leaf path.
 
-    The body schema is inferred over all ok answers, so fields outside the documented schema
+    The schemas of all ok answers are merged, so fields outside the documented schema
     (such as ``snow.1h``) are kept; arrays (``weather``) stay whole.
     """
     ok = (W.outcomes(weather_responses).where(F.col("outcome") == "ok")
           .select("request_id", "customer_id", "body"))
-    schema = nested.infer_json_schema(ok, "body", scratch)
-    schema = type(schema)([f for f in schema.fields if f.name != "_corrupt_record"])
+    schema = nested.merged_schema(ok, "body")
     parsed = ok.select("request_id", "customer_id", F.from_json("body", schema).alias("b"))
     flat = nested.flatten(parsed.select("request_id", "customer_id", "b.*"),
                           keep=["request_id", "customer_id"], order=WEATHER_FLAT_ORDER)
@@ -37,38 +35,19 @@ def flatten_weather_responses(weather_responses: DataFrame, scratch: str | None
     return flat.select("request_id", "customer_id", *known, *extra)
 
 
-def customer_objects(customer_pages: DataFrame) -> DataFrame:
-    """Every JSON-object element of the status-200 array pages, as VARIANT and JSON text.
-
-    The element texts come from the JSON reader, which keeps ``2.0`` apart from ``2``.
-    """
-    pages = (customer_pages.where(F.col("status") == 200)
-             .select("page_id", J.parse("body").alias("doc"),
-                     F.from_json("body", "array<string>").alias("texts"))
-             .where(J.is_array(F.col("doc"))))
-    pairs = F.arrays_zip(J.array_elements(F.col("doc")).alias("e"), F.col("texts").alias("t"))
-    elements = (pages.select("page_id", F.posexplode(pairs).alias("position", "x"))
-                .where(J.is_object(F.col("x.e"))))
-    return elements.select(F.concat_ws(":", "page_id", "position").alias("record_id"),
-                           F.col("x.e").alias("doc"), F.col("x.t").alias("text"))
-
-
-def weather_objects(weather_responses: DataFrame) -> DataFrame:
-    """Every status-200 weather body that is a JSON object, as VARIANT and JSON text."""
-    ok = W.outcomes(weather_responses).where(F.col("outcome") == "ok")
-    return ok.select(F.col("request_id").cast("string").alias("record_id"), "doc",
-                     F.col("body").alias("text"))
-
-
 def response_schema_union(customer_pages: DataFrame, weather_responses: DataFrame) -> DataFrame:
-    """(source, field_path, json_type) with the number of records holding that path and type."""
-    def tally(objects: DataFrame, source: str) -> DataFrame:
-        return (nested.field_types(objects).groupBy("field_path", "json_type")
-                .agg(F.count(F.lit(1)).alias("n_records"))
-                .select(F.lit(source).alias("source"), "field_path", "json_type", "n_records"))
+    """(source, field_path, json_type) with the number of records holding that path and type.
 
-    return (tally(customer_objects(customer_pages), "customer")
-            .unionByName(tally(weather_objects(weather_responses), "weather")))
+    Records are the objects in the arrays of answered customer pages, and answered weather bodies.
+    """
+    def tally(answers: DataFrame, source: str, elements: bool) -> DataFrame:
+        docs = answers.where(F.col("status") == 200).select(J.parse(J.types_only(F.col("body"))).alias("doc"))
+        if elements:
+            docs = docs.where(J.is_array(F.col("doc"))).select(F.explode(J.array_elements(F.col("doc"))).alias("doc"))
+        return nested.field_types(docs.where(J.is_object(F.col("doc")))).select(
+            F.lit(source).alias("source"), "field_path", "json_type", "n_records")
+
+    return tally(customer_pages, "customer", True).unionByName(tally(weather_responses, "weather", False))
 
 
 def column_name_collisions(schema_union: DataFrame) -> DataFrame:
