@@ -52,17 +52,19 @@ def run_refresh(spark: SparkSession, raw_folder: str, store_root: str, resume: b
         raise NoWeatherReadings("no weather lookup succeeded; nothing was overwritten")
     history = _start_refresh(store)
 
-    def build(table: str, make: Callable[[], DataFrame], keys=()) -> None:
+    def build(table: str, make: Callable[[], DataFrame], keys=(), buckets: int | None = None) -> None:
         state = store.state(table) or {}
         if resume and state.get("inputs") == layers.inputs:
             counts[table] = state["rows"]
         else:
-            counts[table] = store.write(make(), table, keys=keys, inputs=layers.inputs)
+            counts[table] = store.write(make(), table, keys=keys, buckets=buckets, inputs=layers.inputs)
         if on_table_written is not None:
             on_table_written(table)
 
-    build(schemas.BRONZE_CUSTOMERS, lambda: layers.customers, ["id"])
-    build(schemas.BRONZE_WEATHER, lambda: layers.weather, ["customer_id"])
+    # Customers and weather have one row per customer, and the fact table joins them where they lie.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    build(schemas.BRONZE_CUSTOMERS, lambda: layers.customers, ["id"], buckets)
+    build(schemas.BRONZE_WEATHER, lambda: layers.weather, ["customer_id"], buckets)
     build(schemas.BRONZE_ORDERS, lambda: layers.orders, ["customer_id"])
     build(schemas.SILVER_SALES,
           lambda: facts.silver_from(store.read(schemas.BRONZE_ORDERS),

@@ -8,7 +8,9 @@ Files of earlier states stay, because a reader may still be busy with them; ``un
 those that no state in use names, for the storage's own clean-up.
 
 A table can be written "keyed": key columns first and rows clustered by the keys inside each file, so
-that min/max statistics let later scans skip row groups.
+that min/max statistics let later scans skip row groups. With ``buckets`` it is also divided by the keys'
+hash, and two tables with as many buckets are joined on their keys without a shuffle. A bucket is read by
+one task, so tables whose keys repeat very often, such as order lines by customer, should not have buckets.
 """
 
 from __future__ import annotations
@@ -56,15 +58,19 @@ class TableStore:
 
     def put_back(self, name: str, state: dict[str, Any] | None) -> None:
         """Make the table what it was in an earlier ``state``; None takes it away."""
-        if self.state(name) != state:
+        before = self.state(name)
+        if before != state:
             records.replace(self.spark, join_path(self.path(name), "states"), state or {"folders": []})
+            for folder in (before or {}).get("folders", []):
+                self.spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(folder)}")  # its files stay
 
     def write(self, df: DataFrame, name: str, mode: str = "replace",
-              keys: list[str] | tuple[str, ...] = (), **notes: Any) -> int:
+              keys: list[str] | tuple[str, ...] = (), buckets: int | None = None, **notes: Any) -> int:
         """Write ``df`` as table ``name``; returns the number of rows written.
 
         ``replace`` makes the table hold these rows only, ``append`` adds them, and ``fail`` raises
-        ``TableExists`` if there is such a table. ``notes`` are kept with the table's state.
+        ``TableExists`` if there is such a table. ``notes`` are kept with the table's state. ``buckets``
+        needs ``keys``; rows appended later have no buckets, and then the whole table is read without.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; use replace, append or fail")
@@ -73,8 +79,15 @@ class TableStore:
             raise TableExists(f"table {name} exists in {self.root}")
         folder = f"data-{uuid.uuid4().hex}"
         counted = Observation(f"rows of {name}")
-        keyed(df.observe(counted, F.count(F.lit(1)).alias("rows")), keys).write.parquet(
-            join_path(self.path(name), folder))
+        if buckets:
+            df = df.repartition(buckets, *keys)  # one file for each bucket
+            notes["buckets"] = {"number": buckets, "keys": list(keys)}
+        written = keyed(df.observe(counted, F.count(F.lit(1)).alias("rows")), keys).write
+        if buckets:
+            (written.bucketBy(buckets, *keys).sortBy(*keys).option("path", join_path(self.path(name), folder))
+             .saveAsTable(_catalog_name(folder), format="parquet"))
+        else:
+            written.parquet(join_path(self.path(name), folder))
         rows = int(counted.get["rows"])
         kept = before if before and mode == "append" else {"folders": [], "rows": 0}
         self.put_back(name, {"folders": [*kept["folders"], folder], "rows": kept["rows"] + rows, **notes})
@@ -85,7 +98,18 @@ class TableStore:
         state = self.state(name)
         if state is None:
             raise LookupError(f"no table {name} in {self.root}")
-        return self.spark.read.parquet(*[join_path(self.path(name), f) for f in state["folders"]])
+        files = self.spark.read.parquet(*[join_path(self.path(name), f) for f in state["folders"]])
+        if not state.get("buckets") or len(state["folders"]) > 1:
+            return files
+        # Only tables of the session's catalog can have buckets; another session may have written this one.
+        table = _catalog_name(state["folders"][0])
+        if not self.spark.catalog.tableExists(table):
+            columns = ", ".join(f"`{c.replace('`', '``')}` {kind}" for c, kind in files.dtypes)
+            names = ", ".join(f"`{k.replace('`', '``')}`" for k in state["buckets"]["keys"])
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet CLUSTERED BY ({names}) "
+                           f"SORTED BY ({names}) INTO {state['buckets']['number']} BUCKETS LOCATION :path",
+                           args={"path": join_path(self.path(name), state["folders"][0])})
+        return self.spark.table(table)
 
     def exists(self, name: str) -> bool:
         """True when the table was written to the end."""
@@ -101,5 +125,10 @@ class TableStore:
                 if f.startswith("data-") and f not in named]
 
 
+def _catalog_name(folder: str) -> str:
+    """Name in the session's catalog of a table's data folder with buckets."""
+    return f"orderlens_{folder.replace('-', '_')}"
+
+
 def open_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root.rstrip("/"))
