@@ -17,7 +17,7 @@ from orderlens.operators import asof, baskets, facts, models, reports, responses
 from orderlens.operators import customers as C
 from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
-from orderlens.sources import csvfiles, http, sinks
+from orderlens.sources import csvfiles, http, sinks, untyped_csv
 from orderlens.plans.incremental import IncrementalOrderLoad
 from orderlens.plans.layers import Layers, table_root, tables
 from orderlens.sources.raw import open_raw
@@ -333,6 +333,27 @@ def order_csv_folder_load(spark: SparkSession, folder: str, root: str) -> DataFr
     return store.read(schemas.BRONZE_ORDERS)
 
 
+def unknown_csv_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load the CSV files at and below ``folder``, whatever their columns, into table ``csv_rows`` under
+    ``root``; rejected lines go to ``csv_quarantine``. Returns what the columns are.
+
+    Column names that differ in case only are different columns. Such a table is stored too, but using one
+    of them takes a session with ``spark.sql.caseSensitive``.
+    """
+    store, read = open_store(spark, root), untyped_csv.read_untyped(spark, folder)
+    columns = stage(untyped_csv.column_types(read), "csv-columns")
+    types = [(r["column_name"], r["data_type"]) for r in columns.orderBy("column_name").collect()]
+    store.write(untyped_csv.rejected(read), "csv_quarantine")
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        if types:
+            store.write(untyped_csv.typed_rows(read, types), "csv_rows")
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+    return columns
+
+
 def database_orders_import(spark: SparkSession, source: sinks.JdbcTarget, table: str, root: str,
                            parts: int = 8, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Land an order table of a relational database as table ``bronze_orders`` under ``root``.

@@ -6,6 +6,7 @@ import pytest
 
 from orderlens import schemas
 from orderlens.plans import jobs
+from orderlens.sources.store import open_store
 
 
 def rows(df):
@@ -33,7 +34,7 @@ def test_csv_files_bind_columns_by_header(spark, tmp_path, block):
                                 (2, None, 101, 3, None, "Jan 5, 2023")]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    bad = spark.read.parquet(str(tmp_path / "tables" / "order_file_quarantine")).collect()
+    bad = open_store(spark, str(tmp_path / "tables")).read("order_file_quarantine").collect()
     assert sorted((r["file_name"][-5:], r["line_no"], r["reason"]) for r in bad) == [
         ("a.csv", 5, "bad_value"), ("c.csv", 2, "bad_header")]
 
