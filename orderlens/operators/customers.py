@@ -94,9 +94,9 @@ def scd2_versions(customer_pages: DataFrame) -> DataFrame:
 SCD2_COLUMNS = ["name", "email", "phone", "address_city", "address_geo_lat", "address_geo_lng"]
 
 
-def scd2_history(customer_pages: DataFrame) -> DataFrame:
+def scd2_history(versions: DataFrame) -> DataFrame:
     """The type-2 history with the six tracked display columns."""
-    return scd2_versions(customer_pages).select(
+    return versions.select(
         "id", "version", "valid_from", "valid_to", "is_current", *SCD2_COLUMNS)
 
 

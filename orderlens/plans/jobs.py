@@ -18,6 +18,7 @@ from orderlens.operators import customers as C
 from orderlens.operators import quality as Q
 from orderlens.operators import weather as W
 from orderlens.sources import csvfiles, http, sinks, untyped_csv
+from orderlens.plans.history import CustomerHistory
 from orderlens.plans.incremental import IncrementalOrderLoad
 from orderlens.plans.layers import Layers, table_root, tables
 from orderlens.sources.raw import open_raw
@@ -206,7 +207,10 @@ def customer_feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
-    return C.scd2_history(Layers.open(spark, folder).raw.customer_pages)
+    """Merge the pages saved since the last call into the stored history, and return it."""
+    history = CustomerHistory(tables(spark, folder))
+    history.merge(open_raw(spark, folder).customer_pages)
+    return C.scd2_history(history.versions())
 
 
 def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,16 @@ batches finished; readers see the union of the batch folders.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.config import join_path, local_path
+from orderlens.config import join_path
+from orderlens.sources import records
 
 
 @dataclass(frozen=True)
@@ -30,23 +34,38 @@ class BatchLog:
         writer.parquet(join_path(self.root, f"batch_id={batch_id}"))
 
     def read(self, schema: T.StructType) -> DataFrame:
-        """All batches (with a ``batch_id`` column); empty with ``schema`` before the first."""
-        if not self._has_batches():
-            empty = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-            return self.spark.createDataFrame([], empty)
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(
-            join_path(self.root, "batch_id=*"))
-
-    def _has_batches(self) -> bool:
-        local = local_path(self.root)
-        if local is not None:
-            import os
-            return os.path.isdir(local) and any(n.startswith("batch_id=") for n in os.listdir(local))
-        try:
-            self.spark.read.parquet(join_path(self.root, "batch_id=*")).limit(0).collect()
-            return True
-        except Exception:
+        """All batches (with a ``batch_id`` column); empty with ``schema`` before the first.
+
+        Rows of compacted batches have the ``batch_id`` of the last of them.
+        """
+        summary = records.current(self.spark, self._summaries) or {"through": -1}
+        later = [join_path(self.root, n) for n in records.names(self.spark, self.root)
+                 if n.startswith("batch_id=") and int(n.partition("=")[2]) > summary["through"]]
+        if later:
+            rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*later)
+        else:
+            rows = self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+        if "folder" not in summary:
+            return rows
+        earlier = self.spark.read.schema(schema).parquet(join_path(self._summaries, summary["folder"]))
+        return earlier.withColumn("batch_id", F.lit(summary["through"])).unionByName(rows)
+
+    def compact(self, schema: T.StructType, summarise: Callable[[DataFrame], DataFrame], through: int,
+                after: int = 1) -> bool:
+        """Let readers use ``summarise(rows)`` in place of the batches up to ``through``, which must be
+        finished. Nothing is done, and False returned, for fewer than ``after`` new batches."""
+        summary = records.current(self.spark, self._summaries) or {"through": -1}
+        if through - summary["through"] < after:
             return False
+        folder = f"batches-{uuid.uuid4().hex}"
+        rows = self.read(schema).where(F.col("batch_id") <= through)
+        summarise(rows).select(*schema.fieldNames()).write.parquet(join_path(self._summaries, folder))
+        records.replace(self.spark, self._summaries, {"folder": folder, "through": through})
+        return True
+
+    @property
+    def _summaries(self) -> str:
+        return join_path(self.root, "_summaries")
 
 
 def run_available(stream_writer, checkpoint: str):

@@ -1,7 +1,8 @@
 """Streaming upserts of the current customer record and the latest weather reading.
 
 Each micro-batch reduces its rows to the best candidate per key and stores the candidates as a
-``BatchLog``; the current table is the best candidate per key over all batches (merge on read).
+``BatchLog``. Every few batches the log is merged into one table with a row per key, so the current table
+is read from that and the few batches since, however many there were.
 "Best" is decided by the record's own ordering columns, never by arrival, so replaying a page
 or response that was already applied changes nothing.
 """
@@ -43,6 +44,8 @@ def run_customer_upsert(spark: SparkSession, source: str, root: str,
     log = BatchLog(spark, join_path(root, "customers"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        log.compact(CUSTOMER_LOG_SCHEMA, lambda rows: best_per_key(
+            rows, "id", CUSTOMER_ORDER, schemas.CUSTOMER_COLUMNS), batch_id - 1, BATCHES_MERGED)
         records = C.flatten_records(C.feed_records(batch)).where(F.col("id").isNotNull())
         log.write(best_per_key(records, "id", CUSTOMER_ORDER, schemas.CUSTOMER_COLUMNS), batch_id)
 
@@ -63,6 +66,7 @@ WEATHER_LOG_SCHEMA = _schema_of(
      ("request_id", T.LongType())]
     + [(name, WEATHER_TYPES[t]) for (_, t), name in zip(schemas.WEATHER_FIELDS,
                                                         schemas.WEATHER_COLUMNS)])
+BATCHES_MERGED = 4  # batches that are merged into the keyed table at once
 LATEST_COLUMNS = ["customer_id", "weather_description", "main_temp", "main_feels_like",
                   "main_humidity", "wind_speed", "clouds_all", "dt"]
 
@@ -74,6 +78,8 @@ def run_weather_latest(spark: SparkSession, source: str, root: str,
     failed = BatchLog(spark, join_path(root, "failed_responses"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        log.compact(WEATHER_LOG_SCHEMA, lambda rows: best_per_key(
+            rows, "customer_id", WEATHER_ORDER, schemas.WEATHER_COLUMNS), batch_id - 1, BATCHES_MERGED)
         batch = batch.persist()
         try:
             outcomes = W.outcomes(batch)
