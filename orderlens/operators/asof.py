@@ -10,7 +10,7 @@ share of the lines, or broadcast the intervals when their measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import stage
@@ -94,11 +94,41 @@ def sales_per_weather_condition_by_month(order_lines: DataFrame, customers: Data
                  .alias("avg_sale")))
 
 
-def product_margins(silver: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Units, revenue, cost and margin per product at the unit cost in force on each order day.
+def weather_demand_effect(order_lines: DataFrame, customers: DataFrame, observations: DataFrame) -> DataFrame:
+    """Units bought per main weather group against what the customers' cities buy on a usual day of the
+    same month.
 
-    Lines without a cost, price or quantity only count as ``n_uncosted``. Lines are summed per
-    product and day before they meet the catalogue.
+    Every day with an observation in a city counts, also without sales; its last observation is the day's
+    weather. Units are summed per customer and day first, so that only those sums meet the cities.
+    """
+    weather = (observations.groupBy("city", F.to_date("observed_at").alias("day"))
+               .agg(F.max_by("weather_main", F.struct("observed_at", "observation_id")).alias("weather_main"))
+               .where(F.col("weather_main").isNotNull()))
+    homes = customers.select(F.col("id").alias("customer_id"), F.col("address_city").alias("city"))
+    units = (order_lines.groupBy("customer_id", iso_date("order_date").alias("day")).agg(F.sum("quantity").alias("quantity"))
+             .join(homes, "customer_id").groupBy("city", "day").agg(F.sum("quantity").alias("quantity")))
+    kinds = (weather.join(units, ["city", "day"], "left")
+             .groupBy("city", F.trunc("day", "month").alias("month"), "weather_main")
+             .agg(F.count(F.lit(1)).alias("n_days"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")))
+    usual = Window.partitionBy("city", "month")
+    expected = F.col("n_days") * F.sum("quantity").over(usual) / F.sum("n_days").over(usual)
+    return (kinds.withColumn("expected", expected).groupBy("weather_main")
+            .agg(F.sum("n_days").alias("n_days"), F.sum("quantity").alias("quantity"),
+                 F.sum("expected").alias("expected_quantity"))
+            .withColumn("demand_index", F.try_divide(F.col("quantity").cast("double"), F.col("expected_quantity"))))
+
+
+def _latest_entries(catalog: DataFrame) -> DataFrame:
+    """``name`` and ``category`` of each product's latest entry."""
+    return catalog.groupBy("product_id").agg(
+        F.max_by(F.struct("name", "category"), F.struct("changed_at", "entry_id")).alias("n")).select("product_id", "n.*")
+
+
+def _costed_days(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sales per product and day with the unit cost in force that day.
+
+    ``lines`` counts all lines and ``costable`` those with price and quantity, whose ``units`` and
+    ``sales`` are summed. Lines are summed before they meet the catalogue.
     """
     costable = F.col("quantity").isNotNull() & F.col("price").isNotNull()
     days = (silver.where(F.col("product_id").isNotNull() & F.col("order_date").isNotNull())
@@ -106,21 +136,46 @@ def product_margins(silver: DataFrame, catalog: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(costable, 1)).alias("costable"),
                  F.sum(F.when(costable, F.col("quantity"))).alias("units"),
                  F.sum(F.when(costable, money(line_amount()))).alias("sales")))
-    latest = F.struct("changed_at", "entry_id")
     entries = (catalog.groupBy("product_id", F.to_date("changed_at").alias("since"))
-               .agg(F.max_by(nan_to_null("unit_cost"), latest).alias("unit_cost")))
+               .agg(F.max_by(nan_to_null("unit_cost"), F.struct("changed_at", "entry_id")).alias("unit_cost")))
     following = Window.partitionBy("product_id").orderBy("since")
     entries = entries.withColumn("until", F.lead("since").over(following)).alias("e")
-    names = catalog.groupBy("product_id").agg(F.max_by(F.struct("name", "category"), latest).alias("n"))
     in_force = ((F.col("d.product_id") == F.col("e.product_id")) & (F.col("e.since") <= F.col("d.day"))
                 & (F.col("e.until").isNull() | (F.col("d.day") < F.col("e.until"))))
+    return days.alias("d").join(entries, in_force, "left").select("d.*", "e.unit_cost")
+
+
+def _cost_totals() -> list[Column]:
+    """Units, revenue and cost of the costed lines of ``_costed_days``, and how many other lines there are."""
     costed = F.col("unit_cost").isNotNull()
-    totals = (days.alias("d").join(entries, in_force, "left").groupBy("d.product_id").agg(
-        F.coalesce(F.sum(F.when(costed, F.col("units"))), F.lit(0)).alias("quantity"),
-        F.coalesce(F.sum(F.when(costed, F.col("sales"))).cast("double"), F.lit(0.0)).alias("total_sales"),
-        money_sum(F.col("units") * F.col("unit_cost")).alias("total_cost"),
-        (F.sum("lines") - F.coalesce(F.sum(F.when(costed, F.col("costable"))), F.lit(0)))
-        .alias("n_uncosted")))
-    return totals.join(names, "product_id", "left").select(
-        "product_id", "n.name", "n.category", "quantity", "total_sales", "total_cost",
+    return [F.coalesce(F.sum(F.when(costed, F.col("units"))), F.lit(0)).alias("quantity"),
+            F.coalesce(F.sum(F.when(costed, F.col("sales"))).cast("double"), F.lit(0.0)).alias("total_sales"),
+            money_sum(F.col("units") * F.col("unit_cost")).alias("total_cost"),
+            (F.sum("lines") - F.coalesce(F.sum(F.when(costed, F.col("costable"))), F.lit(0))).alias("n_uncosted")]
+
+
+def product_margins(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Units, revenue, cost and margin per product at the unit cost in force on each order day.
+
+    Lines without a cost, price or quantity only count as ``n_uncosted``.
+    """
+    totals = _costed_days(silver, catalog).groupBy("product_id").agg(*_cost_totals())
+    return totals.join(_latest_entries(catalog), "product_id", "left").select(
+        "product_id", "name", "category", "quantity", "total_sales", "total_cost",
         (F.col("total_sales") - F.col("total_cost")).alias("margin"), "n_uncosted")
+
+
+def category_margin_trend(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Margin per product category and month, and its change since the month before.
+
+    Categories that differ in letter case or outer white space are one; products without one are left out.
+    """
+    category = F.lower(F.regexp_replace("category", r"(?U)^\s+|\s+$", ""))
+    kinds = _latest_entries(catalog).select("product_id", category.alias("category")).where("category <> ''")
+    months = _costed_days(silver, catalog).join(kinds, "product_id").groupBy(
+        "category", order_year("day").alias("order_year"), order_month("day").alias("order_month")).agg(*_cost_totals())
+    rate = F.try_divide(F.col("total_sales") - F.col("total_cost"), F.col("total_sales"))
+    number = F.col("order_year") * 12 + F.col("order_month")
+    in_order = Window.partitionBy("category").orderBy(number).rangeBetween(-1, -1)
+    return months.withColumn("margin_rate", rate).withColumn(
+        "rate_change", F.col("margin_rate") - F.max("margin_rate").over(in_order))

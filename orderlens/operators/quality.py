@@ -7,6 +7,8 @@ plain ``groupBy`` and its partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from orderlens.functions.columns import (
     line_amount,
     money,
     money_mean,
+    order_month,
+    order_year,
 )
 
 KEY = schemas.ORDER_COLUMNS
@@ -189,3 +193,36 @@ def monthly_revenue_restatements(order_lines: DataFrame) -> DataFrame:
     return loads.select("order_year", "order_month", "load_month", "new_lines",
                         F.col("new").cast("double").alias("new_sales"),
                         F.sum("new").over(until).cast("double").alias("known_sales"))
+
+
+def late_revenue_reserve(order_lines: DataFrame, known_until: dt.date) -> DataFrame:
+    """Revenue still to be expected for each order month, from how earlier months grew as they aged.
+
+    Only lines loaded up to the calendar month of ``known_until`` are known; later ones are summed as
+    ``later_sales``, to compare. An order month's age is the number of months since; one that is ``n``
+    months old is expected to grow from there as all older months together did.
+    """
+    last = F.trunc(F.lit(known_until), "month")
+    lines = order_lines.select(F.trunc(iso_date("order_date"), "month").alias("month"),
+                               F.trunc("loaded_at", "month").alias("load_month"), money(line_amount()).alias("amount"))
+    is_known = F.col("load_month") <= last
+    age = F.when(is_known, F.greatest(F.months_between("load_month", "month"), F.lit(0)).cast("int"))
+    cells = stage(lines.where(F.col("month") <= last).groupBy("month", age.alias("age"))
+                  .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("sales")), "sales-by-age")
+    # From here on there is one row for each month and age.
+    months = cells.groupBy("month").agg(
+        F.coalesce(F.sum(F.when(F.col("age").isNotNull(), F.col("sales"))), F.lit(0)).alias("known"),
+        F.coalesce(F.sum(F.when(F.col("age").isNull(), F.col("sales"))), F.lit(0)).alias("later"),
+        F.count("age").alias("loads")).where("loads > 0").withColumn("n", F.months_between(last, "month").cast("int"))
+    ages = months.select("month", F.explode(F.sequence(F.lit(0), "n")).alias("age")).join(cells, ["month", "age"], "left")
+    by_month = Window.partitionBy("month").orderBy("age")
+    grown = ages.withColumn("until", F.sum(F.coalesce("sales", F.lit(0))).over(by_month))
+    grown = grown.withColumn("after", F.lead("until").over(by_month)).where(F.col("after").isNotNull())
+    growth = grown.groupBy("age").agg(
+        F.coalesce(F.try_divide(F.sum("after").cast("double"), F.sum("until").cast("double")), F.lit(1.0)).alias("growth"))
+    to_come = growth.select(F.col("age").alias("n"), F.product("growth").over(Window.orderBy(F.desc("age"))).alias("factor"))
+    known = F.col("known").cast("double")
+    expected = known * F.coalesce("factor", F.lit(1.0))
+    return months.join(to_come, "n", "left").select(
+        order_year("month").alias("order_year"), order_month("month").alias("order_month"), known.alias("known_sales"),
+        expected.alias("expected_sales"), (expected - known).alias("reserve"), F.col("later").cast("double").alias("later_sales"))

@@ -7,6 +7,8 @@ return the lazy plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -629,6 +631,22 @@ def monthly_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return Q.monthly_revenue_restatements(open_raw(spark, folder).order_lines)
 
 
+def late_revenue_reserve(spark: SparkSession, folder: str,
+                         known_until: dt.date = dt.date(2024, 5, 31)) -> DataFrame:
+    return Q.late_revenue_reserve(open_raw(spark, folder).order_lines, known_until)
+
+
+def category_margin_trend(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers.open(spark, folder)
+    return asof.category_margin_trend(layers.silver, layers.raw.product_catalog)
+
+
+def weather_demand_effect(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers.open(spark, folder)
+    return asof.weather_demand_effect(
+        layers.raw.order_lines, layers.customers, layers.raw.weather_observations)
+
+
 def sales_per_weather_condition_by_month(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers.open(spark, folder)
     return asof.sales_per_weather_condition_by_month(
