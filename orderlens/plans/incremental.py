@@ -120,6 +120,13 @@ def customer_bucket(c: str = "customer_id"):
     return F.pmod(F.xxhash64(F.col(c)), F.lit(LINE_BUCKETS)).cast("int").alias("bucket")
 
 
+def _join_delivery(lines: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
+    """Lines, or counts of them, with what is known of their delivery; a missing file name or time is a
+    value like any other."""
+    same = [lines[c].eqNullSafe(deliveries[c]) for c in ("source_file", "loaded_at")]
+    return lines.join(deliveries, same, how).drop(*[deliveries[c] for c in ("source_file", "loaded_at")])
+
+
 class IncrementalSilver:
     """The sales fact table kept current as order lines, customer pages and weather answers arrive.
 
@@ -166,17 +173,24 @@ class IncrementalSilver:
         return log.read(schema).join(F.broadcast(runs.distinct()), "batch_id", "left_semi")
 
     def _new_lines(self, order_lines: DataFrame, run: int) -> DataFrame:
-        """Lines not consumed yet, with ``line_id``; logs how many each delivery brought."""
+        """Lines not consumed yet, with ``line_id``; logs how many each delivery brought.
+
+        All deliveries are counted, which reads two columns; whole lines are read only from the oldest
+        delivery with new ones on.
+        """
         delivery = ["source_file", "loaded_at"]
         seen = (self._committed(self.files, FILE_SCHEMA).groupBy(*delivery)
                 .agg(F.sum("n").alias("seen")))
         counts = order_lines.groupBy(*delivery).agg(F.count(F.lit(1)).alias("total"))
-        due = stage(counts.join(seen, delivery, "left").fillna(0, ["seen"])
+        due = stage(_join_delivery(counts, seen, "left").fillna(0, ["seen"])
                     .where(F.col("total") > F.col("seen")), "due-deliveries")
         self.files.write(due.select(*delivery, (F.col("total") - F.col("seen")).alias("n")), run)
         columns = sorted(order_lines.columns)
-        arrived = (order_lines.withColumn("line_id", F.xxhash64(F.to_json(F.struct(*columns))))
-                   .join(due.drop("total"), delivery))
+        since, undated = due.agg(F.min("loaded_at"), F.count_if(F.col("loaded_at").isNull())).first()
+        recent = F.col("loaded_at") >= F.lit(since and str(since)).cast("timestamp_ntz")
+        arrived = (_join_delivery(order_lines.where(recent | F.col("loaded_at").isNull() if undated else recent),
+                                  due.drop("total"))
+                   .withColumn("line_id", F.xxhash64(F.to_json(F.struct(*columns)))))
         fresh = arrived.where(F.col("seen") == 0)
         if due.where(F.col("seen") > 0).isEmpty():
             return fresh
