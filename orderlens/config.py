@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,20 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_dir(spark), "orderlens-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+_staged: list[str] = []  # folders that this process has written
+
+
+@contextmanager
+def dropping_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``stage`` stores meanwhile. DataFrames made of it can't be used afterwards."""
+    first = len(_staged)
+    yield
+    for path in _staged[first:]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _staged[first:]
+
+
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a new folder below the shared folder and read back.
 
@@ -86,6 +102,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     Shuffle files of the write go as soon as it is done, since nothing reads them again.
     """
     spark, path = df.sparkSession, new_run_dir(df.sparkSession, purpose)
+    _staged.append(path)
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:

@@ -99,6 +99,13 @@ def _start_refresh(store: TableStore) -> dict:
     return history
 
 
+def forget_earlier_refresh(store: TableStore) -> None:
+    """Make the tables as they are now the only ones to know of, so that nothing earlier comes back."""
+    if records.current(store.spark, _history(store)):
+        records.replace(store.spark, _history(store),
+                        {"before": dict.fromkeys(TABLE_ORDER), "written": _states(store)})
+
+
 def undo_refresh(spark: SparkSession, store_root: str) -> TableStore:
     """Make all eleven tables what the refresh before the last one had written.
 

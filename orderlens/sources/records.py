@@ -58,3 +58,9 @@ def replace(spark: SparkSession, folder: str, value: dict[str, Any]) -> None:
     stream.close()
     if not storage.rename(written, _storage(spark, join_path(folder, name))[1]):
         raise OSError(f"cannot store a record in {folder}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove one file that this process has written."""
+    storage, file = _storage(spark, path)
+    storage.delete(file, False)

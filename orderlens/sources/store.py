@@ -16,11 +16,11 @@ one task, so tables whose keys repeat very often, such as order lines by custome
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import join_path
@@ -77,7 +77,7 @@ class TableStore:
         before = self.state(name)
         if before and mode == "fail":
             raise TableExists(f"table {name} exists in {self.root}")
-        folder = f"data-{uuid.uuid4().hex}"
+        folder = self._new_folder()
         counted = Observation(f"rows of {name}")
         if buckets:
             df = df.repartition(buckets, *keys)  # one file for each bucket
@@ -115,15 +115,71 @@ class TableStore:
         """True when the table was written to the end."""
         return self.state(name) is not None
 
+    def _new_folder(self) -> str:
+        folder = f"data-{uuid.uuid4().hex}"
+        _written.add(folder)
+        return folder
+
+    def change_rows(self, name: str, where: Column, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Write the files anew that have rows with ``where``, as ``change`` makes them; returns how many.
+
+        All other files stay. The table changes in one step and has no buckets afterwards.
+        """
+        state = self.state(name)
+        if state is None:
+            return 0
+        paths = [join_path(self.path(name), f) for f in state["folders"]]
+        rows = self.spark.read.parquet(*paths)
+        hit = {"/".join(r[0].split("/")[-2:]) for r in rows.where(where).select("_metadata.file_path").distinct().collect()}
+        if not hit:
+            return 0
+        folder, kept = self._new_folder(), []
+        change(self.spark.read.schema(rows.schema).parquet(*[join_path(self.path(name), f) for f in sorted(hit)])
+               ).write.parquet(join_path(self.path(name), folder))
+        for entry in state["folders"]:
+            if any(f.startswith(entry) for f in hit):
+                kept += [f for f in self._files(name, entry) if f not in hit]
+            else:
+                kept.append(entry)
+        new = {**state, "folders": [*kept, folder], "buckets": None}
+        self.put_back(name, new | {"rows": self.spark.read.parquet(
+            *[join_path(self.path(name), f) for f in new["folders"]]).count()})
+        return len(hit)
+
+    def _files(self, name: str, entry: str) -> list[str]:
+        """The data files of a folder, or the file itself."""
+        if entry.endswith(".parquet"):
+            return [entry]
+        return [f"{entry}/{f}" for f in records.names(self.spark, join_path(self.path(name), entry))
+                if f.endswith(".parquet")]
+
     def unused_folders(self, name: str, in_use: Iterable[dict[str, Any] | None] = ()) -> list[str]:
         """Data folders of the table that neither its current state nor those ``in_use`` name.
 
         Among them may be one that a running job is still writing.
         """
-        named = {f for state in [self.state(name), *in_use] if state for f in state["folders"]}
+        named = {f.split("/")[0] for state in [self.state(name), *in_use] if state for f in state["folders"]}
         return [join_path(self.path(name), f) for f in records.names(self.spark, self.path(name))
                 if f.startswith("data-") and f not in named]
 
+    def remove_unused(self, name: str) -> list[str]:
+        """Remove the data files that the table's state doesn't name, if this process has written them;
+        returns the others, which are for the storage's own clean-up. Nothing else may be writing the table."""
+        named = set((self.state(name) or {"folders": []})["folders"])
+        left = []
+        for folder in records.names(self.spark, self.path(name)):
+            if folder.startswith("data-") and folder not in named:
+                unused = [join_path(self.path(name), f) for f in self._files(name, folder) if f not in named]
+                if folder in _written:
+                    for path in unused:
+                        records.remove(self.spark, path)
+                else:
+                    left += unused
+        return left
+
+
+_written: set[str] = set()  # data folders that this process has written
+
 
 def _catalog_name(folder: str) -> str:
     """Name in the session's catalog of a table's data folder with buckets."""
