@@ -61,18 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``. Only a local-mode session without the setting gets a new
     folder, which is then registered as the session's checkpoint folder.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach before running jobs")
-    folder = tempfile.mkdtemp(prefix="orderlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_CONF, None)
+    if not context.getCheckpointDir():
+        if not current and not context.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder every executor can reach before running jobs")
+        context.setCheckpointDir(current or tempfile.mkdtemp(prefix="orderlens-"))
+    return (current or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1; it has no d
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -16,10 +15,6 @@ from orderlens.config import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=4, app_name="orderlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="orderlens-tests-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
