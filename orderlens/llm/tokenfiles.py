@@ -27,7 +27,7 @@ from orderlens.llm.tokens import batches_of_text, tokenizer
 PAGE_TOKENS = 1 << 20
 
 IDS = "part int, before long, tokens long, doc_ids binary, lengths binary, ids binary"
-PAGES = ("first_token long, tokens long, doc_ids binary, lengths binary, states binary, "
+PAGES = ("part string, first_token long, tokens long, doc_ids binary, lengths binary, states binary, "
          "words binary, word_counts binary, checksums binary")
 
 
@@ -50,13 +50,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     table = _frequencies(spark, path)
     starts = ids.groupBy("part").agg(F.sum("tokens").alias("size")).selectExpr(
         "part", "sum(size) over (order by part) - size as part_start")
+    # Tasks take the stored ids in any order, so each part of them gets a folder; these sort as the parts do.
     pages = (ids.join(F.broadcast(starts), "part").withColumn("first_token", F.expr("part_start + before"))
-             .select("first_token", "tokens", "doc_ids", "lengths", "ids").mapInArrow(_packer(table), PAGES))
-    # Tasks read the stored ids in any order; each file gets an equal share of the tokens.
-    files, total = ids.agg(F.count_distinct("part"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    file = F.floor(F.col("first_token").cast("double") / max(total, 1) * files).cast("int")
-    (pages.repartitionById(max(files, 1), file).sortWithinPartitions("first_token")
-     .write.option("compression", "uncompressed").parquet(join_path(path, "pages")))
+             .select(F.lpad(F.col("part").cast("string"), 8, "0").alias("part"), "first_token", "tokens", "doc_ids",
+                     "lengths", "ids").mapInArrow(_packer(table), PAGES))
+    (pages.sortWithinPartitions("part", "first_token").write.option("compression", "uncompressed")
+     .partitionBy("part").parquet(join_path(path, "pages")))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +161,7 @@ def _packer(counts: np.ndarray):
                     "word_counts": word_counts.astype("<i8").tobytes(),
                     "checksums": _checksums(ids).tobytes()}
             yield pa.RecordBatch.from_pylist([row], pa.schema(
-                [("first_token", pa.int64()), ("tokens", pa.int64())] +
+                [("part", pa.string()), ("first_token", pa.int64()), ("tokens", pa.int64())] +
                 [(n, pa.binary()) for n in ("doc_ids", "lengths", "states", "words",
                                             "word_counts", "checksums")]))
 

@@ -178,8 +178,8 @@ def test_token_files_follow_the_order_of_documents(spark, tmp_path, monkeypatch)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenfiles.write_tokens(docs, str(tmp_path / "files"), path)
     start, last = 0, -1
-    for file in sorted((tmp_path / "files/pages").glob("*.parquet")):
-        for page in pq.read_table(file).to_pylist():
+    for file in sorted((tmp_path / "files/pages").glob("part=*/*.parquet")):
+        for page in pq.ParquetFile(file).read().to_pylist():
             assert page["first_token"] == start
             start += page["tokens"]
     for row in tokenfiles.read_tokens(spark, str(tmp_path / "files")).orderBy("start").collect():
