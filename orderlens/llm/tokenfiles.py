@@ -71,7 +71,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for page in _rows(batches):
             yield _documents(page, coder)
 
-    return spark.read.parquet(join_path(path, "pages")).mapInArrow(
+    return spark.read.schema(PAGES).parquet(join_path(path, "pages")).mapInArrow(
         unpack, "doc_id long, start long, n_tokens long, ids binary")
 
 
