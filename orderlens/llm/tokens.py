@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 CHUNK_CHARS = 65_536   # texts up to this length are encoded whole
 OVERLAP_CHARS = 512    # first overlap of two chunks
 AGREE = 4              # tokens that both encodings share on either side of a joint
-REMEMBERED = 400_000   # words in each of two generations of the memory
+REMEMBERED = 250_000   # words in each of two generations of the memory
 LONG_WORD = 64         # longer words, such as whole lines of Chinese, are not remembered
 BATCH_CHARS = 2 << 20  # text whose words are looked up at once
 
