@@ -24,10 +24,12 @@ KEY = schemas.ORDER_COLUMNS
 
 
 def read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """A folder of Parquet files as a stream, oldest file first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+                files_per_batch: int | None = 1) -> DataFrame:
+    """A folder of Parquet files as a stream, oldest file first; None takes all files there are at once."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 # --- re-delivery removal -----------------------------------------------------------------------
@@ -102,10 +104,13 @@ def keep_next(lines: DataFrame, frontier: DataFrame, window_days: int) -> DataFr
 
 
 def run_order_ingest_dedup(spark: SparkSession, source: str, root: str,
-                           window_days: int = 10) -> DataFrame:
-    """Stream order lines from ``source``, keep first deliveries, append them to ``root/kept``."""
+                           window_days: int = 10, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream order lines from ``source``, keep first deliveries, append them to ``root/kept``.
+
+    Files of one delivery that are in no order of arrival must come in one batch.
+    """
     kept = BatchLog(spark, join_path(root, "kept"))
-    stream = read_stream(spark, source, schemas.ORDER_LINE_SCHEMA)
+    stream = read_stream(spark, source, schemas.ORDER_LINE_SCHEMA, files_per_batch)
     run_available(stream.writeStream.foreachBatch(
         lambda df, i: dedup_batch(df, i, kept, window_days)), join_path(root, "_checkpoint"))
     return kept.read(schemas.ORDER_LINE_SCHEMA).drop("batch_id")
@@ -131,14 +136,15 @@ def _final_daily(partials: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("total_sales")))
 
 
-def run_daily_sales(spark: SparkSession, source: str, root: str) -> DataFrame:
+def run_daily_sales(spark: SparkSession, source: str, root: str,
+                    files_per_batch: int | None = 1) -> DataFrame:
     """Running daily totals: a streaming aggregation whose state holds one row per day.
 
     Each micro-batch emits the days it changed with their new totals (update mode); the stored
     table keeps, per day, the row of the latest batch.
     """
     log = BatchLog(spark, join_path(root, "daily"))
-    totals = (_daily(read_stream(spark, source, schemas.ORDER_LINE_SCHEMA))
+    totals = (_daily(read_stream(spark, source, schemas.ORDER_LINE_SCHEMA, files_per_batch))
               .groupBy("order_date")
               .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("quantity"),
                    F.sum(money("amount")).alias("revenue")))
@@ -173,7 +179,7 @@ def route_batch(batch: DataFrame, batch_id: int, on_time: BatchLog, late: BatchL
 
 
 def run_late_order_routing(spark: SparkSession, source: str, root: str,
-                           late_after_days: int = 3) -> DataFrame:
+                           late_after_days: int = 3, files_per_batch: int | None = 1) -> DataFrame:
     """Daily sales of on-time lines; late lines and bad-date lines go to side tables.
 
     A line is late when it lands at or after midnight starting day ``late_after_days`` + 1
@@ -182,7 +188,7 @@ def run_late_order_routing(spark: SparkSession, source: str, root: str,
     on_time = BatchLog(spark, join_path(root, "on_time_daily"))
     late = BatchLog(spark, join_path(root, "late"))
     quarantine = BatchLog(spark, join_path(root, "quarantine"))
-    stream = read_stream(spark, source, schemas.ORDER_LINE_SCHEMA)
+    stream = read_stream(spark, source, schemas.ORDER_LINE_SCHEMA, files_per_batch)
     run_available(stream.writeStream.foreachBatch(
         lambda df, i: route_batch(df, i, on_time, late, quarantine, late_after_days)),
         join_path(root, "_checkpoint"))
@@ -241,7 +247,7 @@ class FileLedger:
 
 
 def run_csv_file_ingest(spark: SparkSession, source: str, root: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Ingest CSV drop files (stored as line rows) once per file name; bad lines quarantined."""
     ledger = FileLedger(spark, root)
     stream = read_stream(spark, source, schemas.ORDER_CSV_LINE_SCHEMA, files_per_batch)

@@ -39,7 +39,7 @@ CUSTOMER_LOG_SCHEMA = _schema_of(
 
 
 def run_customer_upsert(spark: SparkSession, source: str, root: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Current customer table kept up to date as customer pages stream in."""
     log = BatchLog(spark, join_path(root, "customers"))
 
@@ -72,7 +72,7 @@ LATEST_COLUMNS = ["customer_id", "weather_description", "main_temp", "main_feels
 
 
 def run_weather_latest(spark: SparkSession, source: str, root: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = 1) -> DataFrame:
     """Latest successful reading per customer as responses stream in; failures kept aside."""
     log = BatchLog(spark, join_path(root, "readings"))
     failed = BatchLog(spark, join_path(root, "failed_responses"))

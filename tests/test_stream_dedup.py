@@ -9,7 +9,7 @@ import tempfile
 
 from orderlens import schemas
 from orderlens.streaming.batches import BatchLog
-from orderlens.streaming.orders import dedup_batch
+from orderlens.streaming.orders import dedup_batch, run_order_ingest_dedup
 
 T0 = dt.datetime(2023, 3, 1, 12, 0)
 NAN = float("nan")
@@ -75,3 +75,12 @@ def test_replayed_batch_gives_the_same_rows(spark):
     before = _norm(kept.read(schemas.ORDER_LINE_SCHEMA).collect())
     dedup_batch(spark.createDataFrame(second, schemas.ORDER_LINE_SCHEMA), 1, kept, 10)
     assert _norm(kept.read(schemas.ORDER_LINE_SCHEMA).collect()) == before
+
+
+def test_files_of_a_delivery_in_any_order_are_one_batch(spark):
+    ordered = sorted(LINES, key=lambda r: (r[7], r[6]))
+    root = tempfile.mkdtemp(prefix="dedup-", dir="/tmp")
+    for n, rows in enumerate((ordered[20:], ordered[:20])):
+        spark.createDataFrame(rows, schemas.ORDER_LINE_SCHEMA).coalesce(1).write.parquet(f"{root}/in/{n}")
+    got = run_order_ingest_dedup(spark, f"{root}/in/*/*.parquet", f"{root}/out", files_per_batch=None)
+    assert _norm(got.collect()) == _norm(brute_force(LINES))
