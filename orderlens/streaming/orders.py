@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens import schemas
-from orderlens.config import join_path
+from orderlens.config import dropping_stages, join_path, stage
 from orderlens.functions.columns import iso_date, line_amount, money
 from orderlens.sources import csvfiles
 from orderlens.streaming.batches import BatchLog, run_available
@@ -54,53 +54,47 @@ def _first_kept(candidates: DataFrame) -> DataFrame:
 def dedup_batch(batch: DataFrame, batch_id: int, kept: BatchLog, window_days: int) -> None:
     """Keep the first deliveries of one micro-batch; the kept table itself is the state.
 
-    Each key's kept copies are found by advancing a frontier: every step takes, per key, the
-    earliest copy more than ``window_days`` after the key's last kept copy (from earlier batches
-    on the first step, from the previous step after that). Single deliveries and re-deliveries
-    inside the window settle on the first step; a later step sees only keys that have copies
-    beyond the window, so the number of steps is the largest count of kept copies of one key in
-    the batch, not the time span of the batch. Each step is one join and one aggregation with
-    map-side combine, so a key with very many copies never lands whole in one task. A replayed
+    One aggregation over the batch and the lines kept shortly before it settles every key whose
+    copies all lie within ``window_days`` of one kept copy, so nearly all. Only the other keys' later
+    copies are looked at again: every further step takes, per key, the earliest copy more than
+    ``window_days`` after the key's last kept one. The number of steps is the largest count of kept
+    copies of one key in the batch, not the time span of the batch. All aggregations combine
+    map-side, so a key with very many copies never lands whole in one task. A replayed
     batch reads only batches before it, so it produces the same rows again.
     """
-    names = schemas.ORDER_LINE_SCHEMA.fieldNames()
-    lines = batch.select(*names).persist()
-    try:
-        lo = lines.agg(F.min("loaded_at")).first()[0]
-        if lo is None:
-            kept.write(lines, batch_id)
-            return
-        start = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        before = (kept.read(schemas.ORDER_LINE_SCHEMA)
-                  .where((F.col("batch_id") < batch_id)
-                         & (F.col("loaded_at") >= start - _days(window_days)))
-                  .groupBy(*KEY).agg(F.max("loaded_at").alias("_last")))
-        remaining, frontier, steps = lines, before, []
-        while True:
-            step = keep_next(remaining, frontier, window_days).persist()
-            if step.isEmpty():
-                step.unpersist()
-                break
-            steps.append(step)
-            frontier = step.select(*KEY, F.col("loaded_at").alias("_last"))
-            remaining = (remaining.alias("b").join(frontier.alias("r"), _same_line("b", "r"))
-                         .where(F.col("b.loaded_at") > F.col("r._last") + _days(window_days))
-                         .select("b.*"))
-        out = reduce(DataFrame.unionByName, steps) if steps else lines.limit(0)
-        kept.write(out.select(*names), batch_id)
-        for step in steps:
-            step.unpersist()
-    finally:
-        lines.unpersist()
-
-
-def keep_next(lines: DataFrame, frontier: DataFrame, window_days: int) -> DataFrame:
-    """Per key the earliest line more than ``window_days`` after the key's ``_last`` (if any)."""
-    joined = lines.alias("b").join(frontier.alias("r"), _same_line("b", "r"), "left")
-    fresh = joined.where(F.col("r._last").isNull()
-                         | (F.col("b.loaded_at") > F.col("r._last") + _days(window_days)))
-    return _first_kept(fresh.select(*[F.col(f"b.{c}") for c in KEY], "b.source_file",
-                                    "b.loaded_at"))
+    names, spark = schemas.ORDER_LINE_SCHEMA.fieldNames(), batch.sparkSession
+    lines = batch.select(*names)
+    lo = lines.agg(F.min("loaded_at")).first()[0]
+    if lo is None:
+        kept.write(lines, batch_id)
+        return
+    start = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    before = (kept.read(schemas.ORDER_LINE_SCHEMA)
+              .where((F.col("batch_id") < batch_id)
+                     & (F.col("loaded_at") >= start - _days(window_days))))
+    with dropping_stages(spark):
+        steps = [stage(first_deliveries(lines, before, window_days), "first-deliveries")]
+        later = steps[0].where("_more").select(*KEY, "_last")
+        while not later.isEmpty():
+            remaining = stage(lines.alias("b").join(later.alias("r"), _same_line("b", "r"))
+                              .where(F.col("b.loaded_at") > F.col("r._last") + _days(window_days))
+                              .select("b.*"), "later-copies")
+            steps.append(stage(_first_kept(remaining).withColumn("_kept", F.lit(True)), "later-deliveries"))
+            lines, later = remaining, steps[-1].select(*KEY, F.col("loaded_at").alias("_last"))
+        kept.write(reduce(DataFrame.unionByName, [s.where("_kept").select(*names) for s in steps]), batch_id)
+
+
+def first_deliveries(lines: DataFrame, before: DataFrame, window_days: int) -> DataFrame:
+    """Per key of ``lines`` its earliest copy, whether that is kept (``_kept``), when the key's last kept copy
+    came then (``_last``) and whether copies beyond its window are left (``_more``)."""
+    at, new = F.col("loaded_at"), F.col("_new")
+    per_key = (lines.withColumn("_new", F.lit(True)).unionByName(before.select(*lines.columns, F.lit(False).alias("_new")))
+               .groupBy(*KEY).agg(F.min(F.when(new, F.struct("loaded_at", "source_file"))).alias("f"),
+                                  F.max(F.when(new, at)).alias("_newest"), F.max(F.when(~new, at)).alias("_before"))
+               .where(F.col("f").isNotNull()).select(*KEY, "f.source_file", "f.loaded_at", "_newest", "_before"))
+    kept = F.col("_before").isNull() | (at > F.col("_before") + _days(window_days))
+    return (per_key.withColumn("_kept", kept).withColumn("_last", F.when(F.col("_kept"), at).otherwise(F.col("_before")))
+            .withColumn("_more", F.col("_newest") > F.col("_last") + _days(window_days)).drop("_newest", "_before"))
 
 
 def run_order_ingest_dedup(spark: SparkSession, source: str, root: str,

@@ -9,7 +9,7 @@ import tempfile
 
 from orderlens import schemas
 from orderlens.streaming.batches import BatchLog
-from orderlens.streaming.orders import dedup_batch, run_order_ingest_dedup
+from orderlens.streaming.orders import dedup_batch, first_deliveries, run_order_ingest_dedup
 
 T0 = dt.datetime(2023, 3, 1, 12, 0)
 NAN = float("nan")
@@ -84,3 +84,12 @@ def test_files_of_a_delivery_in_any_order_are_one_batch(spark):
         spark.createDataFrame(rows, schemas.ORDER_LINE_SCHEMA).coalesce(1).write.parquet(f"{root}/in/{n}")
     got = run_order_ingest_dedup(spark, f"{root}/in/*/*.parquet", f"{root}/out", files_per_batch=None)
     assert _norm(got.collect()) == _norm(brute_force(LINES))
+
+
+def test_single_deliveries_settle_in_one_aggregation(spark):
+    """Whole batches are neither joined nor looked at again, only keys with copies beyond the window."""
+    lines, before = (spark.createDataFrame(rows, schemas.ORDER_LINE_SCHEMA) for rows in (LINES[3:], LINES[:3]))
+    first = first_deliveries(lines, before, 10)
+    assert "Join" not in first._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["order_id"] for r in first.where("_more").collect()} == {1, 3, 4, 7}
+    assert {r["order_id"] for r in first.where("not _kept").collect()} == {1}
