@@ -1,9 +1,9 @@
 """The seven gold reports kept current from the changes of each incremental fact table run.
 
 Per customer, product, month and weather condition a few sums and counts are stored, from which
-the reports follow. A fact table run adds its new rows to them and takes off the rows that it
-replaced, so only the groups of these rows are computed again; a line whose customer's weather
-changed leaves the old condition and joins the new one.
+the reports follow. A fact table run adds the rows that came into the table and takes off those that
+left it, so only the groups of these rows are computed again. When a customer's weather changed, the
+stored sums of that customer leave the old condition and join the new one; no earlier line is read for it.
 """
 
 from __future__ import annotations
@@ -92,7 +92,10 @@ class IncrementalGold:
             line_amount().alias("amount"), order_year().alias("order_year"),
             order_month().alias("order_month")), "fact-changes")
         for name, keys in KEYS.items():
-            delta = stage(signed_sums(changes, keys), f"changed-{name}")
+            delta = signed_sums(changes, keys)
+            if name == "weather":
+                delta = delta.unionByName(self._moved_sales(run))
+            delta = stage(delta, f"changed-{name}")
             before = self._latest(name, run - 1).join(delta.select(*keys), keys, "left_semi")
             self.groups[name].write(
                 before.unionByName(delta).groupBy(*keys)
@@ -102,6 +105,18 @@ class IncrementalGold:
             self.store.write(df, schemas.GOLD_TABLES[report])
         self.ledger.write(self.spark.range(run, run + 1).select(F.col("id").alias("run")), run)
 
+    def _moved_sales(self, run: int) -> DataFrame:
+        """What customers whose weather changed in ``run`` had bought before it: off the old condition and
+        onto the new one."""
+        old, new = (self.silver.attributes(r).select("customer_id", F.col("weather_description").alias(name))
+                    for r, name in ((run - 1, "old"), (run, "new")))
+        sums = self._latest("customers", run - 1).join(
+            old.join(new, "customer_id").where(~F.col("old").eqNullSafe(F.col("new"))), "customer_id")
+        off = [(-F.col(c)).cast(t).alias(c) for c, t in SUMS.items()]
+        return (sums.select(F.col("old").alias("weather_description"), *off)
+                .unionByName(sums.select(F.col("new").alias("weather_description"), *SUMS))
+                .dropna(subset=["weather_description"]))
+
     def _latest(self, name: str, run: int) -> DataFrame:
         """Each group's sums as of ``run``."""
         fields = {**{k: KEY_TYPES[k] for k in KEYS[name]}, **SUMS}
