@@ -7,7 +7,8 @@ chunk is as long as its overlap at least, so a text without such places takes li
 
 Most of the other texts' words recur. Where the tokenizer never joins text across the start of
 white space, a word with the white space before it always has the same ids, so each distinct one
-is encoded once by a worker and remembered.
+is encoded once by a worker and remembered. New words are encoded many at a time as one running text,
+whose tokens' lengths in bytes tell where each word ends.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ AGREE = 4              # tokens that both encodings share on either side of a jo
 REMEMBERED = 250_000   # words in each of two generations of the memory
 LONG_WORD = 64         # longer words, such as whole lines of Chinese, are not remembered
 BATCH_CHARS = 2 << 20  # text whose words are looked up at once
+TOGETHER = 1_000       # new words encoded as one text
 
 WORD = re.compile(r"\s*\S+|\s+")
 # White space other than blank, tab and line breaks: libraries differ on which of it they know.
@@ -57,8 +59,14 @@ class TokenizerFile:
         self.library.no_truncation()
         self.library.no_padding()
         with open(path, encoding="utf-8") as file:
-            if _splits_before_space(json.load(file)):
-                self.words = {}
+            config = json.load(file)
+        if _splits_before_space(config):
+            self.words = {}
+            # Tokens of this kind have a character for each byte, but added ones are plain text.
+            sizes = {i: len(token) for token, i in self.library.get_vocab().items()}
+            sizes |= {t["id"]: len(t["content"].encode()) for t in config.get("added_tokens", [])}
+            self.sizes = np.zeros(max(sizes) + 1, np.int64)
+            self.sizes[list(sizes)] = list(sizes.values())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -70,16 +78,18 @@ class TokenizerFile:
             elif self.words is None or RARE_SPACE.search(text):
                 plain.append(i)
             else:
-                split.append((i, WORD.findall(text)))
+                split.append((i, split_words(text)))
         for i, ids in zip(plain, self._library_ids([texts[i] for i in plain]), strict=True):
             out[i] = ids
         if split:
-            self._learn(set().union(*(words for _, words in split)))
+            distinct = set().union(*(words for _, words in split))
+            self._learn(distinct)
             known = self.words.__getitem__
             for i, words in split:
                 out[i] = b"".join(map(known, words))
-            for word in [w for _, words in split for w in words if len(w) > LONG_WORD]:
-                self.words.pop(word, None)
+            for word in distinct:
+                if len(word) > LONG_WORD:
+                    del self.words[word]
         return out
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
@@ -98,8 +108,24 @@ class TokenizerFile:
         new = list(words - self.words.keys())
         recalled = {w: ids for w in new if (ids := self.older.get(w)) is not None}
         self.words |= recalled
-        new = [w for w in new if w not in recalled]
-        self.words.update(zip(new, self._library_ids(new), strict=True))
+        spaced, other = [], []
+        for w in new:
+            if w not in recalled:
+                (spaced if w[:1].isspace() and not w[-1].isspace() else other).append(w)
+        self.words.update(zip(other, self._library_ids(other), strict=True))
+        groups = [spaced[i:i + TOGETHER] for i in range(0, len(spaced), TOGETHER)]
+        for group, ids in zip(groups, self._library_ids(["".join(g) for g in groups]), strict=True):
+            self.words.update(zip(group, self._cut(ids, group), strict=True))
+
+    def _cut(self, ids: bytes, words: list[str]) -> list[bytes]:
+        """The ids of each word, from those of all words in a row."""
+        token_ends = np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        last = np.searchsorted(token_ends, word_ends)
+        if last[-1] >= len(token_ends) or (token_ends[last] != word_ends).any():
+            return self._library_ids(words)  # the tokenizer has no token for some byte and leaves it out
+        ends = (4 * (last + 1)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode_long(self, text: str, chunk: int = CHUNK_CHARS,
                     overlap: int = OVERLAP_CHARS) -> bytes:
@@ -149,6 +175,15 @@ class TokenizerFile:
         return Part(np.array(ids, np.int64), starts + begin, joints)
 
 
+def split_words(text: str) -> list[str]:
+    """The text in parts that start where white space follows another character."""
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n").replace("\n\0\n", "\n\n")
+    # Marks are wrong inside longer white space, and can't be told from the same character in the text.
+    if "\0" in text or any(wrong in marked for wrong in (" \0", "\n\0", "\t\0", "\r\0")):
+        return WORD.findall(text)
+    return marked.split("\0")
+
+
 class Part(NamedTuple):
     """Tokens of a part of a text: their ids and first characters, and the numbers of those whose
     start no token can cross, whatever comes before or after the part."""

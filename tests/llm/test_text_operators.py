@@ -215,6 +215,17 @@ def test_only_short_words_are_remembered():
     assert max(map(len, own.words)) <= tokens.LONG_WORD
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    own = tokens.TokenizerFile(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" ".join(f"wörd{i}x{n}," for i in range(500)) + end for n, end in enumerate(
+        ["", "\n", "\n\n\nend", "  two", "\r\nline", " a\0b c", "<|endoftext|> it's", "\ttab\t x", " \n y ", "\n\nz"])]
+    expected = [np.array(own.library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    asked, encode = [], own._library_ids
+    monkeypatch.setattr(own, "_library_ids", lambda part: asked.extend(part) or encode(part))
+    assert own.encode(texts) == expected
+    assert len(asked) < 50
+
+
 def test_rans_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, rans.BLOCK, 3 * rans.BLOCK + 17):
