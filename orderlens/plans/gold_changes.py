@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens import schemas
-from orderlens.config import join_path, stage
+from orderlens.config import dropping_stages, join_path, stage
 from orderlens.functions.columns import (MONEY_TYPE, line_amount, money, order_month, order_year)
 from orderlens.plans.incremental import IncrementalSilver
 from orderlens.sources.store import TableStore, open_store
@@ -68,7 +68,8 @@ class IncrementalGold:
     """Seven stored gold tables that follow an ``IncrementalSilver`` fact table.
 
     A fact table run counts as taken over once its number is in the ledger, written last; after a
-    stop before that, the next call computes the run again from what the ledger holds.
+    stop before that, the next call computes the run again from what the ledger holds. The gold tables are
+    written once for all runs that are due, before the last of them is recorded.
     """
 
     def __init__(self, silver: IncrementalSilver, root: str):
@@ -83,7 +84,11 @@ class IncrementalGold:
         due = self.silver.runs().select("batch_id").join(taken, "batch_id", "left_anti")
         runs = sorted(r["batch_id"] for r in due.collect())
         for run in runs:
-            self._take(run)
+            with dropping_stages(self.spark):
+                self._take(run)
+                if run == runs[-1]:
+                    self._store_reports(run)
+            self.ledger.write(self.spark.range(run, run + 1).select(F.col("id").alias("run")), run)
         return runs
 
     def _take(self, run: int) -> None:
@@ -100,10 +105,12 @@ class IncrementalGold:
             self.groups[name].write(
                 before.unionByName(delta).groupBy(*keys)
                 .agg(*[F.sum(c).cast(t).alias(c) for c, t in SUMS.items()]), run)
-        now = {name: self._latest(name, run).where("n_lines > 0") for name in KEYS}
+
+    def _store_reports(self, run: int) -> None:
+        # Two reports follow from most groups, whose latest sums are looked for in all runs only once.
+        now = {name: stage(self._latest(name, run).where("n_lines > 0"), f"latest-{name}") for name in KEYS}
         for report, df in gold_reports(now).items():
             self.store.write(df, schemas.GOLD_TABLES[report])
-        self.ledger.write(self.spark.range(run, run + 1).select(F.col("id").alias("run")), run)
 
     def _moved_sales(self, run: int) -> DataFrame:
         """What customers whose weather changed in ``run`` had bought before it: off the old condition and
